@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.time import col_of
 
@@ -29,7 +30,7 @@ def strict_int(c: str | Column) -> Column:
     return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("int"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical(values: pd.Series) -> pd.Series:
     return values.map(
         lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())

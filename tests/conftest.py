@@ -57,7 +57,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 def norm(v):
     """One text form per value, whichever engine produced it."""
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
