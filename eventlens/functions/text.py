@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 from eventlens.functions.time import col_of
 
 # A whole number as the log producers write it: optional sign, ASCII digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# \z, not $: in Java regex $ also matches before a final line terminator, so
+# "12\r" would pass.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(c: str | Column) -> Column:
