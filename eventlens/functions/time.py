@@ -79,19 +79,23 @@ def plausible_ms(c: str | Column) -> Column:
             & (c < F.lit(VALID_UNTIL_S * SECOND_MS)))
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def timestamp_text(ms: str | Column) -> Column:
     """Epoch milliseconds as UTC text 'yyyy-MM-dd HH:mm:ss.S'.
 
     Matches the classic JDBC timestamp rendering: the fraction keeps its
     significant digits with at least one ('.0' on whole seconds), and a year
-    beyond 9999 is written in full without a sign.  Built from integer parts,
-    so the session time zone plays no part.
+    beyond 9999 is written in full without a sign.  Built from integer parts
+    with plain concatenation, so the session time zone plays no part and no
+    per-row format parsing is needed.
     """
     ms = col_of(ms)
     day_start = floor_to(ms, DAY_MS)
-    date_text = F.regexp_replace(
-        F.date_from_unix_date((day_start / F.lit(DAY_MS)).cast("int")).cast("string"),
-        r"^\+", "")
+    date_text = F.date_from_unix_date((day_start / F.lit(DAY_MS)).cast("int")).cast("string")
+    date_text = F.when(date_text.startswith("+"), F.substring(date_text, 2, 64)).otherwise(date_text)
     in_day = ms - day_start
     hh = (in_day / F.lit(HOUR_MS)).cast("int")
     mi = (F.pmod(in_day, F.lit(HOUR_MS)) / F.lit(MINUTE_MS)).cast("int")
@@ -99,4 +103,5 @@ def timestamp_text(ms: str | Column) -> Column:
     frac = F.pmod(in_day, F.lit(SECOND_MS)).cast("int")
     frac_text = F.when(frac == 0, F.lit("0")).otherwise(
         F.regexp_replace(F.lpad(frac.cast("string"), 3, "0"), "0+$", ""))
-    return F.format_string("%s %02d:%02d:%02d.%s", date_text, hh, mi, ss, frac_text)
+    return F.concat(date_text, F.lit(" "), _two(hh), F.lit(":"), _two(mi), F.lit(":"), _two(ss),
+                    F.lit("."), frac_text)

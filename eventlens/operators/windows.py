@@ -98,8 +98,10 @@ def _running_sum(panes: DataFrame, keys: list[str], size_ms: int, slide_ms: int,
                     F.lead("b").over(w).alias("_next"))
             .where(F.col("_run") > 0))
     # Few keys would leave the expansion to a handful of tasks; spreading the
-    # compact stretches first parallelises the output generation.
-    runs = runs.repartition(*keys, "b")
+    # compact stretches over a fixed number of partitions (which adaptive
+    # execution does not coalesce) parallelises the output generation.
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = runs.repartition(parts, *keys, "b")
     return runs.select(
         *keys,
         F.explode(F.sequence(F.col("b"), F.col("_next") - slide, slide)).alias("window_end"),
