@@ -106,3 +106,17 @@ def read_log_files(spark: SparkSession, paths: str | list[str], root: str | None
 
 def _quote(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c not in "/_-" else c for c in text)
+
+
+def with_arrival_seq(rows: DataFrame) -> DataFrame:
+    """Add a numeric ``seq`` that orders rows by (file, line_no).
+
+    Files are numbered in code-point order of their path (one small window
+    over the distinct file names); ``seq`` is the file number shifted past
+    32 bits plus the line number, so it is unique and in arrival order.
+    """
+    files = (rows.select("file").distinct()
+             .withColumn("_file_no", F.row_number().over(Window.orderBy("file")).cast("long")))
+    return (rows.join(F.broadcast(files), "file")
+            .withColumn("seq", F.shiftleft(F.col("_file_no"), 32) + F.col("line_no"))
+            .drop("_file_no"))
