@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import canonical_name
 from eventlens.functions.time import (
-    HOUR_MS, day_from_seconds, duration_ms, seconds_to_ms, timestamp_text)
+    HOUR_MS, day_from_seconds, duration_ms, plausible_seconds, seconds_to_ms,
+    timestamp_text)
 from eventlens.operators.caps import cap_status, number_in_order, over_cap, passed_events
+from eventlens.operators.models import kmeans_clusters
 from eventlens.operators.sketches import approx_distinct, approx_top_k
 from eventlens.operators.windows import sliding_counts, top_n, tumbling_starts
 from eventlens.sources.tables import read_table
@@ -166,6 +168,85 @@ def top_clickers_approx(spark: SparkSession, base_dir: str, n: int = 20,
                          "rank", "user_id", "ad_id", "est_clicks")
 
 
+DAY_SECONDS = 86400
+
+
+def click_behaviour_features(clicks: DataFrame) -> DataFrame:
+    """Per user: click rate, gaps, ad spread and province spread.
+
+    Built from two pre-aggregations, so a spamming user costs one partial
+    aggregate per task, never a sort of their clicks:
+
+    * per user, ad and day: clicks and the first and last click time; the
+      mean gap between a user's repeat clicks on one ad in one day is the
+      summed spans over the summed gaps (no ordering needed);
+    * per user and province: distinct places, compared in canonical form.
+
+    Columns: ``user_id, clicks, active_days, clicks_per_day, peak_ad_day,
+    mean_gap_s, busiest_gap_s, ads, ad_spread, provinces``; ``busiest_gap_s``
+    is the mean gap on the user's busiest ad and day.  A user with no repeat
+    click gets gaps of one day.  A null ad id counts as one ad of its own.
+    """
+    dated = dated_clicks(clicks).where(plausible_seconds("ts"))
+    per_ad_day = (dated.groupBy("user_id", "ad_id", "day")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("t0"),
+                       F.max("ts").alias("t1")))
+    per_user = (per_ad_day.groupBy("user_id")
+                .agg(F.sum("n").alias("clicks"),
+                     F.count_distinct("day").alias("active_days"),
+                     F.max("n").alias("peak_ad_day"),
+                     F.sum(F.col("t1") - F.col("t0")).alias("_span"),
+                     F.sum(F.col("n") - F.lit(1)).alias("_gaps"),
+                     F.max_by(F.when(F.col("n") > 1, (F.col("t1") - F.col("t0"))
+                                     / (F.col("n") - F.lit(1))), F.col("n")).alias("_busy_gap"),
+                     (F.count_distinct("ad_id")
+                      + F.max(F.col("ad_id").isNull().cast("int"))).alias("ads")))
+    places = (dated.groupBy("user_id", "province").agg(F.lit(1).alias("_one"))
+              .withColumn("_place", canonical_name("province"))
+              .groupBy("user_id").agg(F.count_distinct("_place").alias("provinces")))
+    return (per_user.join(places, "user_id", "left")
+            .select("user_id", "clicks", "active_days",
+                    (F.col("clicks") / F.col("active_days")).alias("clicks_per_day"),
+                    "peak_ad_day",
+                    F.when(F.col("_gaps") > 0, F.col("_span") / F.col("_gaps"))
+                    .otherwise(F.lit(float(DAY_SECONDS))).alias("mean_gap_s"),
+                    F.coalesce(F.col("_busy_gap"), F.lit(float(DAY_SECONDS))).alias("busiest_gap_s"),
+                    "ads", (F.col("ads") / F.col("clicks")).alias("ad_spread"),
+                    F.coalesce(F.col("provinces"), F.lit(0)).cast("long").alias("provinces")))
+
+
+CLUSTER_FEATURES = ["log_clicks_per_day", "log_peak_ad_day", "log_busiest_gap", "ad_spread",
+                    "provinces"]
+
+
+def click_spam_clusters(features: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
+    """Cluster users by click behaviour and mark the bot-like cluster.
+
+    k-means over standardised log rates, log gaps, ad spread and province
+    count; the cluster whose centre has the highest peak clicks on one ad in
+    one day is labelled ``is_bot``.  Output adds ``cluster``, ``is_bot`` and
+    ``distance`` (to the own centre, in standard units).
+    """
+    prepared = features.select(
+        "*", F.log1p("clicks_per_day").alias("log_clicks_per_day"),
+        F.log1p("peak_ad_day").alias("log_peak_ad_day"),
+        F.log1p("busiest_gap_s").alias("log_busiest_gap"))
+    clustered, centres = kmeans_clusters(prepared, CLUSTER_FEATURES, k, seed)
+    peak = CLUSTER_FEATURES.index("log_peak_ad_day")
+    bot = max(range(len(centres)), key=lambda i: centres[i][peak])
+    return (clustered.withColumn("is_bot", F.col("cluster") == F.lit(bot))
+            .drop(*[c for c in CLUSTER_FEATURES if c.startswith("log_")]))
+
+
+def click_spam_user_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """Users clustered by click behaviour, bots separated from people."""
+    clicks = _clicks(spark, base_dir, ["user_id", "ad_id", "province", "ts"])
+    out = click_spam_clusters(click_behaviour_features(clicks), k)
+    return out.select("user_id", "clicks", "active_days", "clicks_per_day", "peak_ad_day",
+                      "mean_gap_s", "busiest_gap_s", "ads", "ad_spread", "provinces",
+                      F.col("cluster").cast("int").alias("cluster"), "is_bot", "distance")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DAY = "(TIMESTAMP '1970-01-01' + to_seconds(ts))::DATE"
