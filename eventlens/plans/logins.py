@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import HOUR_MS, day_from_seconds, duration_ms, seconds_to_ms
 from eventlens.operators.graph import connected_components
+from eventlens.operators.models import gaussian_scores
 from eventlens.operators.sequences import (
     anchored_bursts, deadline_bursts, match_sequence, run_groups, trailing_run, with_previous)
 from eventlens.operators.windows import top_n, tumbling_starts
@@ -261,6 +262,50 @@ def login_fail_rate_quantiles_approx(spark: SparkSession, base_dir: str,
         F.col("value").cast("long").alias("value"))
 
 
+ANOMALY_FEATURES = ["log_attempts", "log_failures", "log_ips", "fail_share"]
+
+
+def account_hour_features(logins: DataFrame) -> DataFrame:
+    """Per account and UTC hour: attempts, failures, successes, other events,
+    distinct client addresses and the share of failures.
+
+    One aggregation keyed by (account, hour); partial aggregates are built
+    map-side, so an account under attack sends one row per task and hour.
+    """
+    e = F.col("event")
+    return (logins.where(F.col("ts").isNotNull())
+            .groupBy("user_id", tumbling_starts(seconds_to_ms("ts"), HOUR_MS).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count_if(e == "fail").alias("failures"),
+                 F.count_if(e == "success").alias("successes"),
+                 F.count_if(e.isNull() | ~e.isin("success", "fail")).alias("other"),
+                 F.count_distinct("ip").alias("ips"))
+            .withColumn("fail_share", F.col("failures") / F.col("attempts")))
+
+
+def anomaly_scores(features: DataFrame) -> DataFrame:
+    """Score account-hours by how far they lie above all account-hours.
+
+    The model is one mean and deviation per feature (log-scaled counts and
+    the failure share), fitted over the whole table without labels; the
+    score is the length of the vector of positive z values, so only *more*
+    activity than usual counts.  Adds ``z_<feature>`` columns and ``score``.
+    """
+    prepared = features.select(
+        "*", F.log1p("attempts").alias("log_attempts"), F.log1p("failures").alias("log_failures"),
+        F.log1p("ips").alias("log_ips"))
+    scored, _ = gaussian_scores(prepared, ANOMALY_FEATURES, "score")
+    return scored.drop("log_attempts", "log_failures", "log_ips")
+
+
+def login_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every account-hour scored for unusual login activity."""
+    logins = _logins(spark, base_dir, ["user_id", "ip", "event", "ts"])
+    out = anomaly_scores(account_hour_features(logins))
+    return out.select("user_id", "window_start", "attempts", "failures", "successes", "other",
+                      "ips", "fail_share", *[f"z_{c}" for c in ANOMALY_FEATURES], "score")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CONSECUTIVE_LOGIN_FAILS_SQL = """
@@ -363,3 +408,29 @@ SELECT user_id, (TIMESTAMP '1970-01-01' + to_seconds(ts))::DATE AS day,
        count(DISTINCT ip)::BIGINT AS ips
 FROM login_events WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+LOGIN_ANOMALY_SCORES_SQL = """
+WITH f AS (
+  SELECT user_id, ts * 1000 - (((ts * 1000) % 3600000) + 3600000) % 3600000 AS window_start,
+         count(*) AS attempts, sum(CASE WHEN event = 'fail' THEN 1 ELSE 0 END) AS failures,
+         sum(CASE WHEN event = 'success' THEN 1 ELSE 0 END) AS successes,
+         sum(CASE WHEN event IN ('success', 'fail') THEN 0 ELSE 1 END) AS other,
+         count(DISTINCT ip) AS ips,
+         sum(CASE WHEN event = 'fail' THEN 1 ELSE 0 END) / count(*) AS fail_share
+  FROM login_events WHERE ts IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, ln(1 + attempts) AS la, ln(1 + failures) AS lf, ln(1 + ips) AS li FROM f),
+z AS (
+  SELECT *,
+    (la - avg(la) OVER ()) / coalesce(nullif(stddev_pop(la) OVER (), 0), 1) AS z_log_attempts,
+    (lf - avg(lf) OVER ()) / coalesce(nullif(stddev_pop(lf) OVER (), 0), 1) AS z_log_failures,
+    (li - avg(li) OVER ()) / coalesce(nullif(stddev_pop(li) OVER (), 0), 1) AS z_log_ips,
+    (fail_share - avg(fail_share) OVER ())
+      / coalesce(nullif(stddev_pop(fail_share) OVER (), 0), 1) AS z_fail_share
+  FROM g)
+SELECT user_id, window_start, attempts, failures, successes, other, ips, fail_share,
+       z_log_attempts, z_log_failures, z_log_ips, z_fail_share,
+       sqrt(greatest(z_log_attempts, 0) ^ 2 + greatest(z_log_failures, 0) ^ 2
+            + greatest(z_log_ips, 0) ^ 2 + greatest(z_fail_share, 0) ^ 2) AS score
+FROM z
+"""

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from eventlens.plans import ad_clicks as ac
+from eventlens.plans import logins as lg
 
 from conftest import duck
 
@@ -81,3 +82,48 @@ def test_bots_separate_from_people(spark):
     assert not any(flags[p] for p in range(10, 40))
     assert not flags[51]
     assert 50 not in flags
+
+
+def _same_scores(got: pd.DataFrame, want: pd.DataFrame, keys, exact, approx):
+    assert list(got.columns) == list(want.columns)
+    g = got.sort_values(keys).reset_index(drop=True)
+    w = want.sort_values(keys).reset_index(drop=True)
+    assert len(g) == len(w)
+    for c in keys + exact:
+        assert [int(v) for v in g[c]] == [int(v) for v in w[c]], c
+    for c in approx:
+        for a, b in zip(g[c], w[c]):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), c
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_login_anomaly_scores_match_sql(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    got = lg.login_anomaly_scores(spark, base).toPandas()
+    want = duck(base).execute(lg.LOGIN_ANOMALY_SCORES_SQL).fetchdf()
+    _same_scores(got, want, ["user_id", "window_start"],
+                 ["attempts", "failures", "successes", "other", "ips"],
+                 ["fail_share", "z_log_attempts", "z_log_failures", "z_log_ips", "z_fail_share",
+                  "score"])
+
+
+def test_attacked_account_hour_scores_highest(spark):
+    # made-up log: quiet accounts logging in now and then, one account hammered from many addresses
+    rows, seq = [], 0
+    for user in range(1, 60):
+        for h in range(0, 48, 6):
+            rows.append((user, f"10.0.0.{user}", "success", BASE + h * 3_600 + user, seq))
+            seq += 1
+        rows.append((user, f"10.0.0.{user}", "fail", BASE + 7_000 + user, seq))
+        seq += 1
+    for i in range(200):
+        rows.append((99, f"172.16.{i % 40}.1", "fail", BASE + 20 * 3_600 + i, seq))
+        seq += 1
+    rows.append((98, None, None, BASE + 5, seq))          # no event and no address
+    rows.append((97, "10.9.9.9", "fail", None, seq + 1))  # no time: ignored
+    logins = spark.createDataFrame(rows, "user_id long, ip string, event string, ts long, seq long")
+    scored = lg.anomaly_scores(lg.account_hour_features(logins)).toPandas()
+    top = scored.sort_values("score", ascending=False).iloc[0]
+    assert top.user_id == 99 and top.failures == 200 and top.ips == 40
+    assert 97 not in set(scored.user_id)
+    assert scored.loc[scored.user_id == 98, "other"].tolist() == [1]
