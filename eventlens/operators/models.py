@@ -92,11 +92,3 @@ def fit_linear(train: DataFrame, cols: Sequence[str], label: str,
     model = lr.fit(assembler.transform(train.where(F.col(label).isNotNull())))
     return [float(v) for v in model.coefficients.toArray()], float(model.intercept)
 
-
-def linear_prediction(cols: Sequence[str], coefficients: Sequence[float],
-                      intercept: float) -> F.Column:
-    """The fitted linear combination as a JVM-side column expression."""
-    out = F.lit(float(intercept))
-    for c, b in zip(cols, coefficients):
-        out = out + F.col(c) * F.lit(float(b))
-    return out

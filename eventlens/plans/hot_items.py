@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import (
     HOUR_MS, day_from_seconds, duration_ms, plausible_seconds, seconds_to_ms, timestamp_text)
+from eventlens.operators.forecast import fit_and_forecast, series_features, step_counts
 from eventlens.operators.sketches import approx_distinct, approx_top_k
 from eventlens.operators.windows import sliding_counts, top_n, tumbling_starts
 from eventlens.sources.tables import read_table
@@ -183,6 +184,50 @@ def hot_items_approx(spark: SparkSession, base_dir: str, n: int = 5, size="1 hou
                         n=n, capacity=capacity, est_col="est_count")
 
 
+VIEW_LAGS = (1, 2, 23)
+VIEW_WINDOW = 24
+
+
+def popular_items(hourly: DataFrame, n: int) -> DataFrame:
+    """The `n` items with most views (ties by item id): a bounded top-n."""
+    totals = hourly.groupBy("item_id").agg(F.sum("y").alias("total_views"))
+    return totals.orderBy(F.col("total_views").desc(), F.col("item_id").asc()).limit(n)
+
+
+def item_view_features(events: DataFrame, n: int = 50) -> DataFrame:
+    """Hourly view series of the `n` most viewed items, with lag features.
+
+    Views are counted per item and hour over the whole table first; the top
+    items (at most `n` rows, so safe to broadcast) then select their series.
+    Lags are 1, 2 and 23 hours before the current hour (23 is the same hour
+    of day as the forecast hour, one day earlier) plus the mean of the last
+    24 hours.
+    """
+    views = page_views(events).where(plausible_seconds("ts"))
+    hourly = step_counts(views, ["item_id"], seconds_to_ms("ts"), HOUR_MS)
+    top = popular_items(hourly, n)
+    chosen = hourly.join(F.broadcast(top.select("item_id")), "item_id")
+    features = series_features(chosen, ["item_id"], HOUR_MS, VIEW_LAGS, VIEW_WINDOW)
+    return features.join(F.broadcast(top), "item_id")
+
+
+def item_view_forecast(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
+    """Next-hour page views of the `n` most viewed items.
+
+    One linear model over all chosen items, fitted on log-scaled counts so a
+    very hot item does not drown the others, predicts the next hour from
+    the current hour, its lags and the day's mean; rows are the hour after
+    the last hour in the table.
+    """
+    events = read_table(spark, base_dir, TABLE, ["item_id", "behavior", "ts"])
+    features = item_view_features(events, n)
+    scored, _, _ = fit_and_forecast(features, VIEW_LAGS, VIEW_WINDOW, log_scale=True)
+    return (scored.where(F.col("target").isNull())
+            .select("item_id", (F.col("t") + F.lit(HOUR_MS)).alias("window_start"),
+                    "forecast", F.col("y").alias("last_hour_views"),
+                    F.col(f"mean_{VIEW_WINDOW}").alias("mean_24h"), "total_views"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the queries above return, over views named after
 # the tables.  Tests compare each query with its statement.

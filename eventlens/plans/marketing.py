@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import day_from_ms, duration_ms, timestamp_text
+from eventlens.functions.time import (
+    DAY_MS, day_from_ms, duration_ms, plausible_ms, timestamp_text)
+from eventlens.operators.forecast import fit_and_forecast, series_features, step_counts
 from eventlens.operators.sketches import approx_distinct
 from eventlens.operators.windows import sliding_counts
 from eventlens.sources.tables import read_table
@@ -71,6 +73,37 @@ def channel_distinct_users_approx(spark: SparkSession, base_dir: str) -> DataFra
     return events.groupBy("day", "channel").agg(approx_distinct("user_id").alias("users_est"))
 
 
+CHANNEL_LAGS = (1,)
+CHANNEL_WINDOW = 7
+
+
+def channel_volume_features(events: DataFrame) -> DataFrame:
+    """Daily series per channel and behaviour (as stored) with a week of lags.
+
+    Features at each day are its count, the count the day before and the
+    mean of the last seven days (of the days there are, at the start).
+    """
+    daily = step_counts(events.where(plausible_ms("ts")), ["channel", "behavior"],
+                        F.col("ts"), DAY_MS)
+    return series_features(daily, ["channel", "behavior"], DAY_MS, CHANNEL_LAGS, CHANNEL_WINDOW)
+
+
+def channel_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day events per channel and behaviour, forecast from the past week.
+
+    A linear model pooled over all series is fitted on every day whose next
+    day is known; where a series is younger than a week its missing days
+    count as zero in the forecast.  Rows are the day after the table's last.
+    """
+    events = read_table(spark, base_dir, TABLE, ["behavior", "channel", "ts"])
+    features = channel_volume_features(events)
+    scored, _, _ = fit_and_forecast(features, CHANNEL_LAGS, CHANNEL_WINDOW)
+    return (scored.where(F.col("target").isNull())
+            .select("channel", "behavior", day_from_ms(F.col("t") + F.lit(DAY_MS)).alias("day"),
+                    "forecast", F.col("y").alias("last_day_count"),
+                    F.col(f"mean_{CHANNEL_WINDOW}").alias("mean_7d")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DAY_MS = "(TIMESTAMP '1970-01-01' + to_milliseconds(ts))::DATE"
