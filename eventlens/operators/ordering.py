@@ -42,6 +42,8 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
 # own; what a range needs from earlier ranges (the last k rows for lags, the
 # sum of earlier rows for prefix sums) comes from a small per-range table
 # with one row per non-empty range.  Ordinary keys keep one partition each.
+# Several scans over one table split it once: rows that already carry the
+# ``_hot`` and ``_range`` columns of `split_hot_keys` are not checked again.
 
 HOT_ROWS = 1_000_000
 RANGE_WIDTH = 1 << 20
@@ -97,6 +99,18 @@ def number_copies(df: DataFrame, out: str = "_copy") -> DataFrame:
                     .alias(out)))
 
 
+def _ranged(df: DataFrame, keys, order, hot_rows, range_width, split) -> DataFrame | None:
+    """Reuse a split made by `split_hot_keys` upstream, else make one now.
+
+    `split` False means the caller already found no hot key.
+    """
+    if split is False:
+        return None
+    if "_range" in df.columns:
+        return df
+    return split_hot_keys(df, keys, order[0], hot_rows, range_width)
+
+
 def _sort(order: Sequence[Column | str], reverse: bool) -> list[Column]:
     cols = [F.col(o) if isinstance(o, str) else o for o in order]
     return [c.desc() for c in cols] if reverse else cols
@@ -105,19 +119,22 @@ def _sort(order: Sequence[Column | str], reverse: bool) -> list[Column]:
 def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  cols: Sequence[str], k: int = 1, reverse: bool = False,
                  names: Callable[[int, str], str] = lambda j, c: f"_lag{j}_{c}",
-                 hot_rows: int | None = None, range_width: int | None = None) -> DataFrame:
+                 hot_rows: int | None = None, range_width: int | None = None,
+                 split: bool | None = None) -> DataFrame:
     """Add, per key in `order`, the values of `cols` 1..k rows earlier.
 
     With `reverse` the rows 1..k *later* are taken (a lead).  Column
     ``names(j, c)`` holds `c` of the row j steps away; null where there is
     none.  `order[0]` must be a numeric column name; it cuts hot keys into
-    ranges.
+    ranges.  `split` False skips the hot-key check (the caller made it).
     """
     keys, cols = list(keys), list(cols)
-    ranged = split_hot_keys(df, keys, order[0], hot_rows, range_width)
+    ranged = _ranged(df, keys, order, hot_rows, range_width, split)
     if ranged is None:
-        w = Window.partitionBy(*keys).orderBy(*_sort(order, reverse))
-        return df.select("*", *[F.lag(c, j).over(w).alias(names(j, c))
+        # one ascending spec for lags and leads, so scans stacked on it share a sort
+        w = Window.partitionBy(*keys).orderBy(*_sort(order, False))
+        shift = F.lead if reverse else F.lag
+        return df.select("*", *[shift(c, j).over(w).alias(names(j, c))
                                 for j in range(1, k + 1) for c in cols])
     w = Window.partitionBy(*keys, "_range").orderBy(*_sort(order, reverse))
     back = Window.partitionBy(*keys, "_range").orderBy(*_sort(order, not reverse))
@@ -155,12 +172,13 @@ def ordered_lags(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 def ordered_prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                        value: Column, out: str, inclusive: bool = False,
-                       hot_rows: int | None = None, range_width: int | None = None) -> DataFrame:
+                       hot_rows: int | None = None, range_width: int | None = None,
+                 split: bool | None = None) -> DataFrame:
     """Add `out`: the sum of `value` over the key's earlier rows in `order`
     (and the row itself when `inclusive`); 0 on a key's first row."""
     keys = list(keys)
     upto = 0 if inclusive else -1
-    ranged = split_hot_keys(df, keys, order[0], hot_rows, range_width)
+    ranged = _ranged(df, keys, order, hot_rows, range_width, split)
     if ranged is None:
         w = Window.partitionBy(*keys).orderBy(*_sort(order, False)).rowsBetween(
             Window.unboundedPreceding, upto)
