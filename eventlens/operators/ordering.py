@@ -3,9 +3,10 @@
 `prior_max` gives every row the largest value among rows strictly earlier
 in a numeric order (the ingest offset): the event time "already seen" when
 the row arrived.  The order is cut into ranges of `range_width`; each range
-gets the maximum of all earlier ranges from a small per-range table, and the
-rows inside a range take a running maximum partitioned by range.  Work
-spreads over ranges instead of sorting the whole table in one task.
+gets the maximum of all earlier ranges from a small per-range table (itself
+carried per block of ranges, then across blocks), and the rows inside a
+range take a running maximum partitioned by range.  Work spreads over
+ranges instead of sorting the whole table in one task.
 """
 
 from __future__ import annotations
@@ -19,12 +20,21 @@ from eventlens.functions.time import floor_to
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max",
-              range_width: int = 1 << 16) -> DataFrame:
+              range_width: int = 1 << 16, block_ranges: int = 1 << 12) -> DataFrame:
     """Add `out_col`: max of `value_col` over rows with a smaller `order_col`."""
     with_range = df.withColumn("_range", floor_to(order_col, range_width))
-    per_range = with_range.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    carried = per_range.select("_range", F.max("_range_max").over(
-        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    per_range = (with_range.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+                 .withColumn("_block", floor_to("_range", range_width * block_ranges)))
+    # blocks of ranges are scanned in parallel; only the per-block table
+    # (rows / (range_width * block_ranges) entries) is scanned in one window
+    per_block = per_range.groupBy("_block").agg(F.max("_range_max").alias("_block_max"))
+    block_carry = per_block.select("_block", F.max("_block_max").over(
+        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_bcarry"))
+    in_block = F.max("_range_max").over(
+        Window.partitionBy("_block").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    carried = (per_range.select("_range", "_block", in_block.alias("_rcarry"))
+               .join(block_carry, "_block")
+               .select("_range", F.greatest("_bcarry", "_rcarry").alias("_carry")))
     inside = F.max(value_col).over(
         Window.partitionBy("_range").orderBy(order_col)
         .rangeBetween(Window.unboundedPreceding, -1))

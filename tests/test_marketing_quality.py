@@ -74,3 +74,16 @@ def test_landing_overlapping_batches_and_rerun(spark, odd_dir):
     assert_same_rows(landed, ld.MERGE_CLICK_EVENTS_SQL, odd_dir)
     days = {r.day for r in landed.select("day").distinct().collect()}
     assert None in days or landed.where(F.col("day").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("width,blocks", [(1, 1), (2, 2), (3, 2), (4, 3)])
+def test_prior_max_across_blocks(spark, width, blocks):
+    rows = [(s, (s * 37) % 23) for s in range(0, 60, 2)] + [(7, 40), (7, 40), (31, 0), (59, 50)]
+    df = spark.createDataFrame(rows, "seq long, v long")
+    got = sorted((r.seq, r.v, r.prior_max) for r in
+                 prior_max(df, "seq", "v", range_width=width, block_ranges=blocks).collect())
+    want = []
+    for s, v in rows:
+        earlier = [x for t, x in rows if t < s]
+        want.append((s, v, max(earlier) if earlier else None))
+    assert got == sorted(want)
