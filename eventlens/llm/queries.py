@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import language_id
+from eventlens.llm import compression_quality, language_id, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,29 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return (documents.select("doc_id", held_out.alias("held_out"),
                              language_id.identify(F.col("text"), filters).alias("found"))
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from two thirds of the labels.
+
+    Rows: doc_id, held_out (not learned from), score, predicted (1 from 0.7 on).
+    """
+    documents, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that each document is good text, learned from four fifths of the labels.
+
+    Rows: doc_id, held_out (not learned from), score, predicted (1 from 0.3 on).
+    """
+    documents, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = compression_quality.fit_quality(documents, labels.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             compression_quality.quality(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

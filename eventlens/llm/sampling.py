@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,14 @@ def sample_per_class(rows: DataFrame, label: str, key: str, size: int, classes:
 def unit_hash(*columns: Column) -> Column:
     """A value from 0 up to 1 that depends on the columns alone."""
     return F.pmod(F.xxhash64(F.lit("sample"), *columns), F.lit(STEPS)) / F.lit(float(STEPS))
+
+
+def log_odds(rows: DataFrame, label: str) -> float | None:
+    """The log odds of label 1 against 0, or None where one of them is missing.
+
+    The difference between the log odds of all rows and those of a sample is
+    what a model fitted on the sample must add to its intercept.
+    """
+    counts = {int(value): n for value, n in
+              rows.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
+    return math.log(counts[1] / counts[0]) if len(counts) == 2 else None

@@ -93,13 +93,16 @@ def is_space(points: np.ndarray) -> np.ndarray:
     return (points == 32) | (points - np.uint32(9) < 5)
 
 
-def words(block: Block, gap: np.ndarray) -> Words:
+def words(block: Block, gap: np.ndarray, longest: int | None = None) -> Words:
     """Hash each maximal run of code points outside `gap`.
 
-    A word's hash depends on its code points alone, not on its place.
+    A word's hash depends on its code points alone, not on its place.  With
+    `longest`, only the first so many code points of each word count.
     """
     edge = np.flatnonzero(np.diff(gap, prepend=True))
     begin, end = edge[::2], edge[1::2]  # the spaces after each text close its last word
+    if longest is not None:
+        end = np.minimum(end, begin + longest)
     bits = max(20, int(len(block.points)).bit_length())
     weighted = block.points * _powers(CHAR_BASE, bits)[:len(block.points)]
     total = np.zeros(len(weighted) + 1, dtype=np.uint64)
