@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import compression_quality, language_id, toxicity
+from eventlens.llm import compression_quality, language_id, toxicity, url_filter
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,19 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return (documents.select("doc_id", held_out.alias("held_out"),
                              compression_quality.quality(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+#: Hosts and path starts with what happens to pages below them.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the URL of each page is allowed, and the rule that says so.
+
+    Rows: page_id, host, path, rule (null where none fits), verdict.
+    """
+    rules = url_filter.build_digests(spark.createDataFrame(URL_RULES, "rule string, verdict string"))
+    return (table(spark, base_dir, "pages")
+            .select("page_id", url_filter.judge(F.col("url"), rules).alias("found"))
+            .select("page_id", "found.*"))
