@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import compression_quality, language_id, toxicity, url_filter
+from eventlens.llm import compression_quality, language_id, mixing, toxicity, url_filter
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,16 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return (table(spark, base_dir, "pages")
             .select("page_id", url_filter.judge(F.col("url"), rules).alias("found"))
             .select("page_id", "found.*"))
+
+
+#: Sources in code-point order weigh so much, starting over after the last weight.
+SOURCE_WEIGHTS = [5, 2, 1]
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes of each document.
+
+    Rows: doc_id, size, source_size and target of its source, taken.
+    """
+    sizes, cells = mixing.plan_mix(table(spark, base_dir, "documents"), SOURCE_WEIGHTS)
+    return mixing.mixed_sizes(sizes, cells).withColumnRenamed("key", "doc_id")
