@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -39,3 +39,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the configured checkpoint folder with the SparkContext."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table under the checkpoint root and read it back.
+
+    This cuts the lineage: what reads the result does not compute it again, also
+    when an executor is lost.  The files stay until the folder is cleaned.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
