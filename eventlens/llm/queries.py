@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import compression_quality, language_id, mixing, toxicity, url_filter
+from eventlens.llm import compression_quality, language_id, mixing, quality_rules, toxicity, url_filter
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,12 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     sizes, cells = mixing.plan_mix(table(spark, base_dir, "documents"), SOURCE_WEIGHTS)
     return mixing.mixed_sizes(sizes, cells).withColumnRenamed("key", "doc_id")
+
+
+def document_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it.
+
+    Rows: doc_id, n_words, the other counts, base_failed (too short or too
+    repetitive), distance from ordinary texts of the same language and source, kept.
+    """
+    return quality_rules.reject_outliers(table(spark, base_dir, "documents"))
