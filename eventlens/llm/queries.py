@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import compression_quality, language_id, mixing, quality_rules, toxicity, url_filter
+from eventlens.llm import bag_minhash, compression_quality, language_id, mixing, quality_rules, toxicity, url_filter
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,11 @@ def document_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     repetitive), distance from ordinary texts of the same language and source, kept.
     """
     return quality_rules.reject_outliers(table(spark, base_dir, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to.
+
+    Rows: doc_id, class_id (its smallest doc_id), kept (one document per class).
+    """
+    return bag_minhash.near_duplicates(table(spark, base_dir, "documents"))

@@ -17,6 +17,9 @@ import numpy as np
 
 BLOCK_CHARS = 1 << 20
 
+#: A block holds no more texts than this, so that 16 bits can number them.
+BLOCK_TEXTS = 1 << 16
+
 #: Odd multipliers of the polynomial hashes, arithmetic modulo 2**64.
 CHAR_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
@@ -48,7 +51,7 @@ def blocks(texts: Iterable[str | None], lower: bool = False) -> Iterator[Block]:
     size = first = 0
     for i, text in enumerate(texts):
         text = text or ""
-        if pending and size + len(text) > BLOCK_CHARS:
+        if pending and (size + len(text) > BLOCK_CHARS or len(pending) == BLOCK_TEXTS):
             yield _block(first, pending)
             pending, size, first = [], 0, i
         pending.append(text.lower() if lower else text)
