@@ -133,3 +133,28 @@ def mixed_sizes(sizes: DataFrame, cells: DataFrame) -> DataFrame:
             .when(F.col("draw") == F.col("cut"), F.least("part", "size")).otherwise(0))
     return (sizes.alias("d").join(cells.alias("cell"), _in_cell(F.col("d.source"), F.col("d.draw")))
             .select("key", "size", "source_size", "target", (F.col("repeats") * F.col("size") + more).alias("taken")))
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the white space after its n-th word."""
+    pieces = F.split(text, f"(?<=[{SPACE}])(?=[^{SPACE}])")  # the first one may be white space alone
+    return F.array_join(F.slice(pieces, F.lit(1), n + F.when(text.rlike(f"^[{SPACE}]"), 1).otherwise(0)), "")
+
+
+def mixed_documents(documents: DataFrame, cells: DataFrame, key: str = "doc_id", source: str = "source",
+                    text: str = "text", seed: int = 0) -> DataFrame:
+    """The mix itself: every document as often as the plan takes it, all columns kept.
+
+    Give the `seed` of the plan.  A document taken in part has its text cut
+    after the last word taken.
+    """
+    whole = F.col("repeats") + F.when(F.col("draw") < F.col("cut"), 1).otherwise(0)
+    cut = F.when((F.col("draw") == F.col("cut")) & (F.col("part") > 0), F.array(F.col("part"))).otherwise(
+        F.array().cast("array<bigint>"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), F.col(key)).alias("draw"))
+    taken = (rows.alias("d").join(cells.alias("cell"), _in_cell(F.col(f"d.row.{source}"), F.col("d.draw")))
+             .select("row", F.explode(F.concat(F.array_repeat(F.lit(-1).cast("long"), whole.cast("int")), cut))
+                     .alias("words")))
+    part = F.when(F.col("words") < 0, F.col(f"row.{text}")).otherwise(
+        first_words(F.col(f"row.{text}"), F.col("words").cast("int")))
+    return taken.select(*((part if c == text else F.col(f"row.{c}")).alias(c) for c in documents.columns))

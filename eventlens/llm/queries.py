@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bag_minhash, compression_quality, language_id, mixing, quality_rules, toxicity, url_filter
+from eventlens.llm import bag_minhash, compression_quality, language_id, mixing, packing, quality_rules, toxicity, url_filter, vector_dedup
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -100,3 +100,19 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows: doc_id, class_id (its smallest doc_id), kept (one document per class).
     """
     return bag_minhash.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 512 to 8,192 words.
+
+    Rows: sequence, capacity, length, and the arrays docs, starts, lengths and texts.
+    """
+    return packing.pack_sequences(table(spark, base_dir, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many vectors of the same label lie within a cosine of 0.98, and the group of each.
+
+    Rows: vec_id, n_links, component_id (the smallest vec_id of the group), kept.
+    """
+    return vector_dedup.near_vectors(table(spark, base_dir, "embeddings"))
