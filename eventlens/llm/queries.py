@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bag_minhash, compression_quality, language_id, mixing, packing, quality_rules, toxicity, url_filter, vector_dedup
+from eventlens.llm import (bag_minhash, compression_quality, language_id, mixing, packing,
+                           quality_rules, toxicity, url_filter, vector_dedup)
+from eventlens.llm.textscan import limit_batches
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 

@@ -14,8 +14,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
 
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 
 #: A block holds no more texts than this, so that 16 bits can number them.
 BLOCK_TEXTS = 1 << 16
@@ -25,6 +26,15 @@ CHAR_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
 
+
+def limit_batches(spark: SparkSession, texts: int = 1000) -> None:
+    """Hand texts to Python in batches of so many for the rest of the session.
+
+    The default of 10,000 rows suits numbers; as many long texts take a worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(texts))
+
+
 @dataclass
 class Block:
     """Consecutive texts: `points` holds each text followed by two spaces."""
@@ -106,7 +116,7 @@ def words(block: Block, gap: np.ndarray, longest: int | None = None) -> Words:
     begin, end = edge[::2], edge[1::2]  # the spaces after each text close its last word
     if longest is not None:
         end = np.minimum(end, begin + longest)
-    bits = max(20, int(len(block.points)).bit_length())
+    bits = max(18, int(len(block.points)).bit_length())
     weighted = block.points * _powers(CHAR_BASE, bits)[:len(block.points)]
     total = np.zeros(len(weighted) + 1, dtype=np.uint64)
     np.cumsum(weighted, out=total[1:])
