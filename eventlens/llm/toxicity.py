@@ -122,7 +122,8 @@ def toxicity(text: Column, model: TermPairs) -> Column:
             known[known] = model.terms[at[known]] == hashes[known]
             pairs = np.unique(own[known] * np.int64(len(model.terms) + 1) + at[known])
             own, at = np.divmod(pairs, len(model.terms) + 1)
-            total = np.bincount(own, model.linear[at], len(block))
+            total = np.zeros(len(block))
+            total += np.bincount(own, model.linear[at], len(block))
             for factor in model.factors.T:
                 v = factor[at]
                 total += (np.bincount(own, v, len(block)) ** 2 - np.bincount(own, v * v, len(block))) / 2
