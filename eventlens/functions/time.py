@@ -22,6 +22,11 @@ DAY_S = 24 * 60 * 60
 VALID_FROM_S = 946684800
 VALID_UNTIL_S = 4102444800
 
+# Times whose day number fits in 32 bits.  Beyond, a time has no day and no window.
+LAST_DAY = 2**31 - 1000
+LIMIT_S = LAST_DAY * DAY_S
+LIMIT_MS = LAST_DAY * DAY_MS
+
 _UNITS = {
     "ms": 1, "millisecond": 1, "milliseconds": 1,
     "s": SECOND_MS, "second": SECOND_MS, "seconds": SECOND_MS,
@@ -46,8 +51,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _within(c: str | Column, limit: int) -> Column:
+    c = col_of(c)
+    return F.when(c.between(-limit, limit), c)
+
+
 def seconds_to_ms(c: str | Column) -> Column:
-    return col_of(c) * F.lit(SECOND_MS)
+    """Epoch milliseconds, null for times beyond `LIMIT_S`."""
+    return _within(c, LIMIT_S) * F.lit(SECOND_MS)
 
 
 def floor_to(c: str | Column, step: int) -> Column:
@@ -57,13 +68,16 @@ def floor_to(c: str | Column, step: int) -> Column:
 
 
 def day_from_seconds(c: str | Column) -> Column:
-    """UTC calendar date of an epoch-seconds value, independent of session zone."""
-    days = (floor_to(c, DAY_S) / F.lit(DAY_S)).cast("int")
+    """UTC calendar date of an epoch-seconds value, independent of session zone.
+
+    Null for times beyond `LIMIT_S`.
+    """
+    days = (floor_to(_within(c, LIMIT_S), DAY_S) / F.lit(DAY_S)).cast("int")
     return F.date_from_unix_date(days)
 
 
 def day_from_ms(c: str | Column) -> Column:
-    days = (floor_to(c, DAY_MS) / F.lit(DAY_MS)).cast("int")
+    days = (floor_to(_within(c, LIMIT_MS), DAY_MS) / F.lit(DAY_MS)).cast("int")
     return F.date_from_unix_date(days)
 
 

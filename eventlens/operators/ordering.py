@@ -57,6 +57,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
 
 HOT_ROWS = 1_000_000
 RANGE_WIDTH = 1 << 20
+TIME_RANGE_WIDTH = 3600  # for orders that begin with the event time in seconds
 BROADCAST_HOT_KEYS = 100_000
 
 
@@ -76,10 +77,11 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], range_col: str,
     for hot ones.  The hot-key table has at most rows / `hot_rows` entries;
     it is broadcast when it holds at most `BROADCAST_HOT_KEYS` keys and
     joined by a shuffle otherwise.  Unset thresholds take the module's
-    `HOT_ROWS` and `RANGE_WIDTH`.
+    `HOT_ROWS` and `RANGE_WIDTH`, or `TIME_RANGE_WIDTH` where `range_col` is ``ts``.
     """
     hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    range_width = RANGE_WIDTH if range_width is None else range_width
+    if range_width is None:
+        range_width = min(RANGE_WIDTH, TIME_RANGE_WIDTH) if range_col == "ts" else RANGE_WIDTH
     keys = list(keys)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot"))

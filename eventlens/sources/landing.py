@@ -1,12 +1,10 @@
 """Idempotent landing of event batches into day-partitioned Parquet tables.
 
 Collectors redeliver rows and batches overlap, so a landed table is keyed by
-the ingest offset ``seq``: merging a batch keeps one row per offset.  Only
-the day partitions a batch touches are read, merged and rewritten (dynamic
-partition overwrite); other days are left alone.  The merge result is first
-written to a staging folder under the shared checkpoint folder, so the table
-is never read and overwritten by the same job, and a stopped merge is simply
-run again: the result depends only on the union of the rows merged so far.
+the ingest offset ``seq``: merging a batch appends the rows whose offset the table
+does not hold yet.  Landed files are never changed or deleted.  A merge that was
+stopped is simply run again: whatever part of it had landed is found by its
+offsets, so nothing is lost and nothing lands twice.
 """
 
 from __future__ import annotations
@@ -24,41 +22,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def merge_batch(batch: DataFrame, table_path: str, day: Column, key: str = "seq") -> int:
-    """Upsert `batch` into the table at `table_path`, partitioned by `day`.
+def merge_batch(batch: DataFrame, table_path: str, day: Column, key: str = "seq") -> None:
+    """Add the rows of `batch` whose `key` the table at `table_path` does not hold yet.
 
-    Returns the number of day partitions rewritten.
+    The table is partitioned by `day`.  Only the keys of the days in the batch
+    are read.  Each day is written by many tasks.
     """
     spark = batch.sparkSession
-    incoming = batch.withColumn("day", day).dropDuplicates([key])
-    touched = [r.day for r in incoming.select("day").distinct().collect()]
-    if not touched:
-        return 0
-    merged = incoming
+    new = batch.withColumn("day", day).dropDuplicates([key])
     if _exists(spark, table_path):
-        current = spark.read.schema(incoming.schema).parquet(table_path)
-        known = [d for d in touched if d is not None]
-        hit = F.col("day").isin(known) if known else F.lit(False)
-        if None in touched:
-            hit = hit | F.col("day").isNull()
-        merged = current.where(hit).unionByName(incoming).dropDuplicates([key])
-    staging = scratch_path(spark, "landing")
-    merged.repartition("day").write.partitionBy("day").parquet(staging)
-    try:
-        (spark.read.schema(incoming.schema).parquet(staging)
-         .repartition("day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table_path))
-    finally:
-        _remove_own(spark, staging)
-    return len(touched)
+        landed = spark.read.schema(new.select(key, "day").schema).parquet(table_path)
+        days = new.select("day").distinct()
+        known = landed.join(days.withColumnRenamed("day", "d"), F.col("day").eqNullSafe(F.col("d")), "left_semi")
+        new = new.join(known.select(key), key, "left_anti")
+    new.write.mode("append").partitionBy("day").parquet(table_path)
 
 
 def read_landed(spark: SparkSession, table_path: str, schema) -> DataFrame:

@@ -66,10 +66,15 @@ class StateStore:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
         self._written.setdefault(name, set()).add(batch_id)
 
-    def prune(self, keep_from: int) -> None:
-        """Remove versions this process wrote that no re-run can need any more."""
+    def prune(self, batch_id: int) -> None:
+        """Remove versions this process wrote that no re-run can need any more.
+
+        Spark may run `batch_id` again until it has recorded the batch as done,
+        so the version that the batch started from stays.
+        """
         for name, ids in self._written.items():
-            for v in sorted(i for i in ids if i < keep_from):
+            earlier = sorted(i for i in ids if i < batch_id)
+            for v in earlier[:-1]:
                 p = self._path(f"{self.root}/{name}/v={v}")
                 self._fs(p).delete(p, True)
                 ids.discard(v)
@@ -153,8 +158,6 @@ def run_stream(spark: SparkSession, source: DataFrame, name: str, step: Step,
         for label, rows in step(batch, batch_id, state).items():
             rows.write.mode("overwrite").parquet(f"{out}/{label}/batch={batch_id}")
         state.save("_batches", batch_id, spark.createDataFrame([(batch_id,)], "id long"))
-        # A re-run of the next batch reads this batch's versions; older ones
-        # written here are no longer needed.
         state.prune(batch_id)
 
     query = (source.writeStream.queryName(f"{name}_{abs(hash(root)) % 10**8}")
