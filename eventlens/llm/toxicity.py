@@ -50,7 +50,7 @@ def _terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
-                 key: str = "doc_id", rows_per_class: int = 5000, terms: int = 1000, least_chi2: float = 30.0,
+                 key: str = "doc_id", rows_per_class: int = 5000, terms: int = 1000, least_chi2: float = 80.0,
                  factors: int = 4, iterations: int = 60, penalty: float = 1e-3) -> TermPairs:
     """Learn from about `rows_per_class` labelled texts of each class.
 
