@@ -34,6 +34,25 @@ def approx_distinct(c: str | Column, lg_k: int = 12) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k)).cast("long")
 
 
+#: A task trims its summaries when it holds more counts than this.
+HELD_COUNTS = 500_000
+
+
+def _trim(counts: pd.Series, group_col: str, capacity: int) -> pd.Series:
+    """Leave at most `capacity` items per group.
+
+    All counts of a group fall by its next largest one.  As that takes the
+    same from `capacity` + 1 items at least, the counts stay low by no more than the
+    group's rows / (capacity + 1), however often a task trims.
+    """
+    groups = counts.groupby(level=group_col, dropna=False, sort=False)
+    place = groups.rank(method="first", ascending=False)
+    next_largest = counts[place == capacity + 1].droplevel(
+        [name for name in counts.index.names if name != group_col])
+    left = counts - counts.index.get_level_values(group_col).map(next_largest).fillna(0).astype("int64")
+    return left[left > 0]
+
+
 def _local_summary(group_col: str, item_cols: list[str], capacity: int,
                    spread: tuple[int, int] | None, out_schema: pa.Schema):
     """Per-task summariser for mapInArrow: at most `capacity` items per group.
@@ -45,7 +64,7 @@ def _local_summary(group_col: str, item_cols: list[str], capacity: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial: list[pd.Series] = []
-        held = 0
+        held, limit = 0, HELD_COUNTS
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -53,9 +72,11 @@ def _local_summary(group_col: str, item_cols: list[str], capacity: int,
             counts = pdf.groupby(keys, dropna=False, sort=False).size()
             partial.append(counts)
             held += len(counts)
-            if held > 2_000_000:
+            if held > limit:
                 merged = pd.concat(partial).groupby(level=keys, dropna=False, sort=False).sum()
+                merged = _trim(merged, group_col, capacity)
                 partial, held = [merged], len(merged)
+                limit = max(limit, 2 * held)
         if not partial:
             return
         counts = pd.concat(partial).groupby(level=keys, dropna=False, sort=False).sum()

@@ -9,6 +9,8 @@ copies of a row count as separate clicks, as the live job saw them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,30 +217,30 @@ def click_behaviour_features(clicks: DataFrame) -> DataFrame:
                     F.coalesce(F.col("provinces"), F.lit(0)).cast("long").alias("provinces")))
 
 
-CLUSTER_FEATURES = ["log_clicks_per_day", "log_peak_ad_day", "log_busiest_gap", "ad_spread",
-                    "provinces"]
+CLUSTER_FEATURES = ["peak_ad_day", "log_busiest_gap", "ad_spread"]
+
+# A cluster is bot-like if the logarithm of its centre's peak reaches this share
+# of the largest one.
+BOT_PEAK_SHARE = 0.6
 
 
-def click_spam_clusters(features: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
-    """Cluster users by click behaviour and mark the bot-like cluster.
+def click_spam_clusters(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """Cluster users by click behaviour and mark the bot-like clusters.
 
-    k-means over standardised log rates, log gaps, ad spread and province
-    count; the cluster whose centre has the highest peak clicks on one ad in
-    one day is labelled ``is_bot``.  Output adds ``cluster``, ``is_bot`` and
-    ``distance`` (to the own centre, in standard units).
+    k-means over the standardised peak of clicks on one ad in one day, the
+    log gap on that day and the ad spread.  Bots are few and differ among
+    themselves, so several clusters are made and those whose centres have
+    the highest peaks are labelled ``is_bot``.  Output adds ``cluster``,
+    ``is_bot`` and ``distance`` (to the own centre, in standard units).
     """
-    prepared = features.select(
-        "*", F.log1p("clicks_per_day").alias("log_clicks_per_day"),
-        F.log1p("peak_ad_day").alias("log_peak_ad_day"),
-        F.log1p("busiest_gap_s").alias("log_busiest_gap"))
+    prepared = features.select("*", F.log1p("busiest_gap_s").alias("log_busiest_gap"))
     clustered, centres = kmeans_clusters(prepared, CLUSTER_FEATURES, k, seed)
-    peak = CLUSTER_FEATURES.index("log_peak_ad_day")
-    bot = max(range(len(centres)), key=lambda i: centres[i][peak])
-    return (clustered.withColumn("is_bot", F.col("cluster") == F.lit(bot))
-            .drop(*[c for c in CLUSTER_FEATURES if c.startswith("log_")]))
+    peaks = [math.log1p(max(0.0, centre[0])) for centre in centres]
+    bots = [i for i, peak in enumerate(peaks) if peak >= BOT_PEAK_SHARE * max(peaks)]
+    return clustered.withColumn("is_bot", F.col("cluster").isin(bots)).drop("log_busiest_gap")
 
 
-def click_spam_user_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+def click_spam_user_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """Users clustered by click behaviour, bots separated from people."""
     clicks = _clicks(spark, base_dir, ["user_id", "ad_id", "province", "ts"])
     out = click_spam_clusters(click_behaviour_features(clicks), k)

@@ -1,7 +1,9 @@
 """Approximate queries stay within their stated error against exact answers."""
 
+import pandas as pd
 import pytest
 
+from eventlens.operators import sketches
 from eventlens.plans import ad_clicks, hot_items, marketing
 
 from conftest import duck
@@ -99,3 +101,13 @@ def test_truncated_summaries_keep_bound(spark):
     assert got[0].item == 5
     for r in got:
         assert 0 <= counts[r.item] - r.est <= 3000 / 11
+
+
+def test_trimmed_counts_stay_within_the_bound():
+    """Far more items than the capacity: memory is bounded and heavy items keep their counts."""
+    items = [i for i in range(40) for _ in range(100 + i)] + list(range(1000, 6000))
+    counts = pd.Series(1, index=pd.MultiIndex.from_arrays([[7] * len(items), items], names=["g", "item"]))
+    counts = counts.groupby(level=["g", "item"]).sum()
+    left = sketches._trim(counts, "g", 100)
+    assert len(left) <= 100
+    assert all(0 <= counts[7, i] - left.get((7, i), 0) <= len(items) / 101 for i in range(40))

@@ -76,7 +76,7 @@ def test_bots_separate_from_people(spark):
                 seq += 1
     rows.append((50, None, None, None, None, seq))            # no time: dropped
     rows.append((51, 3, "North ", "z", BASE + 10, seq + 1))   # one click only
-    out = ac.click_spam_clusters(ac.click_behaviour_features(_clicks(spark, rows)), k=2)
+    out = ac.click_spam_clusters(ac.click_behaviour_features(_clicks(spark, rows)), k=8)
     flags = {r.user_id: r.is_bot for r in out.collect()}
     assert flags[1] and flags[2]
     assert not any(flags[p] for p in range(10, 40))
