@@ -1,5 +1,5 @@
 """Jobs over the raw log lines: parsing, quarantine, per-file summaries and
-the three reference jobs run end to end from text.
+the three main jobs run end to end from text.
 
 The end-to-end jobs use line position as arrival order: files in code-point
 order of their path, then line number.
