@@ -5,12 +5,20 @@
     python -m eventlens.jobs ad-clicks --input /data/tables --output /data/out/clicks
     python -m eventlens.jobs channel-stats --input /data/tables --output /data/out/channels
     python -m eventlens.jobs login-alerts --detector pattern --input /data/tables --output /data/out/a
+    python -m eventlens.jobs parse --kind click --input /data/logs --output /data/out/parsed
+    python -m eventlens.jobs check-times --table ad_clicks --input /data/tables --output /data/out/checked
+    python -m eventlens.jobs stream --job ad-clicks --every "10 seconds" --input /data/tables --output /data/out/s
+    python -m eventlens.jobs hot-items-live --every "10 seconds" --input /data/logs --output /data/out/live
 
 ``--input`` is a folder of event tables (Parquet, named after the table) or,
 with ``--format text``, a folder of raw comma-separated log files laid out as
 ``{kind}/dt={day}/{collector}.csv``.  Every job writes Parquet under
 ``--output``: one folder per labelled output, plus ``quarantine`` for the bad
 lines of text input.  Defaults are the values the jobs were designed with.
+
+The two streaming commands run until they are stopped when given ``--every``; without it
+they take what is there and end.  Their state and outputs live under ``--output``, so
+starting one again with the same folders goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -20,15 +28,28 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.ad_clicks import blacklist_warnings, capped_clicks, province_counts
-from eventlens.plans.hot_items import top_items
+from eventlens.plans.hot_items import leaderboard_text, top_items
 from eventlens.plans.logins import consecutive_fails, fail_bursts, fail_pattern
 from eventlens.plans.marketing import channel_window_counts
+from eventlens.plans.quality import split_by_time
 from eventlens.session import prepare
 from eventlens.sources.logs import bad_lines, parse_lines, read_log_files, with_arrival_seq
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import SCHEMAS, read_table
+from eventlens.streaming import jobs as streams
+from eventlens.streaming.live import live_leaderboard
 
 KIND_OF_TABLE = {"user_behavior": "behavior", "ad_clicks": "click", "login_events": "login"}
 
+#: What the streaming command runs: the table each job follows, and the job.
+STREAMS = {
+    "hot-items": ("user_behavior", streams.hot_items_stream_job),
+    "ad-clicks": ("ad_clicks", streams.ad_click_stream_job),
+    "channel-stats": ("market_events", streams.channel_stats_stream_job),
+    "consecutive-fails": ("login_events", streams.consecutive_fails_stream_job),
+    "fail-pattern": ("login_events", streams.fail_pattern_stream_job),
+    "fail-bursts": ("login_events", streams.fail_bursts_stream_job),
+}
+
 
 def _events(spark: SparkSession, args, table: str) -> tuple[DataFrame, list[str], DataFrame | None]:
     """The job's typed events, their arrival order, and bad lines if read from text."""
@@ -83,22 +104,63 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
                    choices=["anchored", "per_failure", "trailing"])
     p.add_argument("--times", type=int, default=2)
 
+    p = sub.add_parser("parse", help="typed rows of raw log files, bad lines set aside")
+    p.add_argument("--kind", choices=list(KIND_OF_TABLE.values()), required=True)
+    common(p)
+
+    p = sub.add_parser("check-times", help="a table without missing or impossible times, those set aside")
+    p.add_argument("--table", choices=[t for t in SCHEMAS if t != "log_lines"], required=True)
+    common(p)
+
+    def follow(p):
+        p.add_argument("--input", required=True)
+        p.add_argument("--output", required=True)
+        p.add_argument("--every", help="look for new files this often until stopped, e.g. '10 seconds'")
+        p.add_argument("--files-per-batch", type=int, default=1000)
+
+    p = sub.add_parser("stream", help="a job over a table folder that files are added to")
+    p.add_argument("--job", dest="stream", choices=list(STREAMS), required=True)
+    follow(p)
+
+    p = sub.add_parser("hot-items-live", help="print a leaderboard whenever a window of the log files closes")
+    follow(p)
+    p.add_argument("--n", type=int, default=5)
+    p.add_argument("--size", default="1 hour")
+    p.add_argument("--slide", default="5 minutes")
+    p.add_argument("--behavior", default="pv")
+    p.add_argument("--lateness", default="1 day", help="how far behind the newest event a view may come")
+
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"eventlens-{args.job}").getOrCreate()
     prepare(spark)
     out = args.output.rstrip("/")
 
+    bad = None
     if args.job == "hot-items":
         events, _, bad = _events(spark, args, "user_behavior")
         _write(top_items(events, args.n, args.size, args.slide, args.behavior), f"{out}/ranked",
                args.mode)
+        _write(leaderboard_text(spark.read.parquet(f"{out}/ranked")), f"{out}/reports", args.mode)
+    elif args.job == "parse":
+        lines = read_log_files(spark, f"{args.input.rstrip('/')}/{args.kind}", root=args.input)
+        _write(parse_lines(lines, args.kind), f"{out}/rows", args.mode)
+        bad = bad_lines(lines)
+    elif args.job == "check-times":
+        good, bad = split_by_time(read_table(spark, args.input, args.table), args.table)
+        _write(good, f"{out}/rows", args.mode)
+    elif args.job == "stream":
+        table, job = STREAMS[args.stream]
+        job(spark, streams.table_stream(spark, args.input, table, args.files_per_batch), root=out,
+            final=False, every=args.every)
+    elif args.job == "hot-items-live":
+        live_leaderboard(spark, args.input, args.n, args.size, args.slide, args.behavior, args.lateness,
+                         args.files_per_batch, root=out, final=False, every=args.every, show=True)
     elif args.job == "ad-clicks":
         clicks, order, bad = _events(spark, args, "ad_clicks")
         passed = capped_clicks(clicks, args.max_clicks, order=order)
         _write(province_counts(passed, args.size, args.slide), f"{out}/counts", args.mode)
         _write(blacklist_warnings(clicks, args.max_clicks), f"{out}/warnings", args.mode)
     elif args.job == "channel-stats":
-        bad = None
         events = read_table(spark, args.input, "market_events")
         exclude = tuple(v for v in args.exclude.split(",") if v)
         _write(channel_window_counts(events, args.size, args.slide, exclude), f"{out}/counts",

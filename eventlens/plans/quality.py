@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import SECOND_MS, VALID_FROM_S, VALID_UNTIL_S, day_from_ms
+from eventlens.functions.time import SECOND_MS, day_from_ms, plausible_ms, plausible_seconds
 from eventlens.operators.ordering import prior_max
 from eventlens.sources.tables import MILLISECOND_TABLES, read_table
 
@@ -37,8 +37,13 @@ def time_ms(table: str):
 
 
 def plausible(table: str):
-    t = time_ms(table)
-    return (t >= F.lit(VALID_FROM_S * SECOND_MS)) & (t < F.lit(VALID_UNTIL_S * SECOND_MS))
+    return plausible_ms("ts") if table in MILLISECOND_TABLES else plausible_seconds("ts")
+
+
+def split_by_time(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` with a plausible time, and the others with a ``reason``."""
+    reason = F.when(F.col("ts").isNull(), F.lit("null")).otherwise(F.lit("out_of_range"))
+    return rows.where(plausible(table)), rows.where(~plausible(table)).withColumn("reason", reason)
 
 
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for t in EVENT_TABLES:
         copies = read_table(spark, base_dir, t, ["seq"]).groupBy("seq").agg(
             F.count(F.lit(1)).alias("n"))
-        frames.append(copies.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_seq"),
+        frames.append(copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_seq"),
                                  F.max("n").alias("max_copies"))
                       .select(F.lit(t).alias("table_name"), "rows", "distinct_seq",
                               (F.col("rows") - F.col("distinct_seq")).alias("extra_copies"),
@@ -78,11 +83,8 @@ def timestamp_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose time is missing or outside 2000-2100 for the table's unit."""
     frames = []
     for t in EVENT_TABLES:
-        rows = read_table(spark, base_dir, t, ["seq", "ts"])
-        reason = (F.when(F.col("ts").isNull(), F.lit("null"))
-                  .when(~plausible(t), F.lit("out_of_range")))
-        frames.append(rows.select(F.lit(t).alias("table_name"), "seq", "ts", reason.alias("reason"))
-                      .where(F.col("reason").isNotNull()))
+        _, bad = split_by_time(read_table(spark, base_dir, t, ["seq", "ts"]), t)
+        frames.append(bad.select(F.lit(t).alias("table_name"), "seq", "ts", "reason"))
     return _union(frames)
 
 

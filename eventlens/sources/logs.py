@@ -12,6 +12,8 @@ job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,51 +74,73 @@ def bad_lines(lines: DataFrame) -> DataFrame:
             .select("file", "line_no", "line", "reason"))
 
 
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_COMPRESSED = r"\.(gz|bz2|lz4|snappy|deflate|zst)$"
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def read_log_files(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
-    """Read text log files into ``(file, line_no, line)``.
+    """Read text log files into ``(file, line_no, line)``; see `number_lines`."""
+    return number_lines(_with_position(spark.read.options(**_LINE_OPTIONS).text(paths)), root)
+
+
+def stream_log_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder of text log files; hand each micro-batch to `number_lines`."""
+    reader = spark.readStream.options(**_LINE_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _with_position(reader.text(path))
+
+
+def _with_position(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"),
+                        F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"))
+
+
+def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Lines as read from whole files, with their file and 1-based number.
 
     Lines end at '\\n' only, so a stray carriage return stays in the text.
-    Hadoop's line reader drops a UTF-8 byte-order mark at the very start of
-    a file, so that first line is judged without it; a mark anywhere else is
-    kept and makes its line bad.
     Spark reads each file in byte ranges; line numbers are the position inside
     a range plus the line counts of the file's earlier ranges, so no file is
     read by a single task.  `file` is the path relative to `root` when given.
+
+    The line reader drops a UTF-8 byte-order mark at the start of a file.  A file
+    that is three bytes longer than its lines had one, and gets it back, so
+    that its first line is judged as written.  Compressed files do not tell.
     """
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
-           .select(F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_id"),
-                   F.col("value").alias("line")))
-    blocks = (raw.groupBy("_path", "_block")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")))
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("_path").orderBy("_block")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = raw.join(blocks.drop("_n"), ["_path", "_block"])
-    file_col = F.col("_path")
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
+    blocks = (raw.groupBy("_path", "_size", "_block")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"),
+                   F.sum(F.octet_length("line") + 1).alias("_bytes")))
+    of_file = Window.partitionBy("_path")
+    unread = F.col("_size") - F.sum("_bytes").over(of_file)  # one less without a last newline
+    blocks = blocks.select(
+        "_path", "_block", "_first",
+        F.coalesce(F.sum("_n").over(of_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        (unread.isin(2, 3) & ~F.col("_path").rlike(_COMPRESSED)).alias("_marked"))
+    line_no = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    file = F.col("_path")
     if root is not None:
-        prefix = root.rstrip("/") + "/"
-        file_col = F.regexp_replace(F.regexp_replace(file_col, "^file:", ""),
-                                    "^" + _quote(prefix), "")
-    return numbered.select(file_col.alias("file"),
-                           (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-                           "line")
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c not in "/_-" else c for c in text)
+        folder = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+        local = F.regexp_replace(file, _SCHEME, "")
+        file = F.when(local.startswith(folder), F.substring(local, len(folder) + 1, 1 << 30)).otherwise(file)
+    return (raw.join(blocks, ["_path", "_block"])
+            .select(file.alias("file"), line_no.alias("line_no"),
+                    F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "line"))
+                    .otherwise(F.col("line")).alias("line")))
 
 
 def with_arrival_seq(rows: DataFrame) -> DataFrame:
     """Add a numeric ``seq`` that orders rows by (file, line_no).
 
-    Files are numbered in code-point order of their path (one small window
-    over the distinct file names); ``seq`` is the file number shifted past
-    32 bits plus the line number, so it is unique and in arrival order.
+    Files are numbered in code-point order of their path (one window over the
+    distinct file names, one short row per file); ``seq`` is the file number shifted
+    past 32 bits plus the line number, so it is unique and in arrival order.
     """
     files = (rows.select("file").distinct()
              .withColumn("_file_no", F.row_number().over(Window.orderBy("file")).cast("long")))
-    return (rows.join(F.broadcast(files), "file")
+    return (rows.join(files, "file")
             .withColumn("seq", F.shiftleft(F.col("_file_no"), 32) + F.col("line_no"))
             .drop("_file_no"))

@@ -140,9 +140,15 @@ Finish = Callable[[int, StateStore], dict[str, DataFrame]]
 
 def run_stream(spark: SparkSession, source: DataFrame, name: str, step: Step,
                finish: Finish | None, outputs: dict[str, T.StructType],
-               root: str | None = None, final: bool = True) -> dict[str, DataFrame]:
+               root: str | None = None, final: bool = True,
+               every: str | None = None,
+               written: Callable[[str, DataFrame], None] | None = None) -> dict[str, DataFrame]:
     """Run `step` on every micro-batch of `source` until the input is drained.
 
+    With `every` (such as ``10 seconds``) the query looks for new input that often
+    and runs until it is stopped; nothing is then released at an end.  `written` is
+    called with the name and rows of each output once they are stored.
+
     `step(batch, batch_id, state)` returns rows to append per named output;
     `finish(next_id, state)` returns the rows released once the input has
     ended (windows still open, buffered rows); with ``final=False`` the run
@@ -154,22 +160,27 @@ def run_stream(spark: SparkSession, source: DataFrame, name: str, step: Step,
     state = StateStore(spark, f"{root}/state")
     out = f"{root}/output"
 
+    def append(rows_of: dict[str, DataFrame], part: object) -> None:
+        for label, rows in rows_of.items():
+            path = f"{out}/{label}/batch={part}"
+            rows.write.mode("overwrite").parquet(path)
+            if written:
+                written(label, spark.read.schema(outputs[label]).parquet(path))
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        for label, rows in step(batch, batch_id, state).items():
-            rows.write.mode("overwrite").parquet(f"{out}/{label}/batch={batch_id}")
+        append(step(batch, batch_id, state), batch_id)
         state.save("_batches", batch_id, spark.createDataFrame([(batch_id,)], "id long"))
         state.prune(batch_id)
 
     query = (source.writeStream.queryName(f"{name}_{abs(hash(root)) % 10**8}")
              .foreachBatch(each)
              .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
+             .trigger(**({"processingTime": every} if every else {"availableNow": True})).start())
     query.awaitTermination()
-    if finish is not None and final:
+    if finish is not None and final and not every:
         done = state.versions("_batches")
         next_id = done[-1] + 1 if done else 0
-        for label, rows in finish(next_id, state).items():
-            rows.write.mode("overwrite").parquet(f"{out}/{label}/batch=end")
+        append(finish(next_id, state), "end")
     result = {}
     for label, schema in outputs.items():
         path = f"{out}/{label}"

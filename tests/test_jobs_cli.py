@@ -4,7 +4,8 @@ import os
 import tempfile
 
 from eventlens import jobs
-from eventlens.plans import ad_clicks, hot_items, logins
+from eventlens.plans import ad_clicks, hot_items, logins, quality, raw_logs
+from eventlens.sources.tables import read_table
 
 from conftest import canon
 
@@ -44,6 +45,28 @@ def test_login_pattern_from_text_files(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="eventlens-cli-")
     jobs.run(["login-alerts", "--detector", "pattern", "--format", "text", "--within", "1 day",
               "--input", root, "--output", out], spark)
-    alerts = spark.read.parquet(f"{out}/alerts")
-    assert alerts.count() >= 0
-    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    _same(spark, f"{out}/alerts", raw_logs.login_fail_pattern_from_log_files(spark, odd_dir, "1 day"))
+    quarantine = spark.read.parquet(f"{out}/quarantine").count()
+    assert quarantine == raw_logs.bad_log_lines(spark, odd_dir).where("file LIKE 'login/%'").count() > 0
+    jobs.run(["parse", "--kind", "login", "--input", root, "--output", f"{out}/parsed"], spark)
+    rows = spark.read.parquet(f"{out}/parsed/rows")
+    want = raw_logs.parse_login_log(spark, odd_dir)
+    assert canon(rows.drop("line_no").toPandas()).equals(canon(want.drop("line_no").toPandas()))
+    assert spark.read.parquet(f"{out}/parsed/quarantine").count() == quarantine
+
+
+def test_bad_times_are_set_aside(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="eventlens-cli-")
+    jobs.run(["check-times", "--table", "ad_clicks", "--input", odd_dir, "--output", out], spark)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    found = quality.timestamp_validation(spark, odd_dir).where("table_name = 'ad_clicks'")
+    assert canon(bad.select("seq", "ts", "reason").toPandas()).equals(
+        canon(found.select("seq", "ts", "reason").toPandas()))
+    assert spark.read.parquet(f"{out}/rows").count() + bad.count() == read_table(spark, odd_dir, "ad_clicks").count()
+
+
+def test_stream_command_appends_alerts(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="eventlens-cli-")
+    jobs.run(["stream", "--job", "consecutive-fails", "--input", small_dir, "--output", out], spark)
+    stored = spark.read.parquet(f"{out}/output/alerts").drop("batch")
+    assert canon(stored.toPandas()).equals(canon(logins.consecutive_login_fails(spark, small_dir).toPandas()))

@@ -88,9 +88,7 @@ def test_file_reader_round_trip(spark, odd_dir):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(line for _, line in items) + "\n")
-        # The line reader drops a byte-order mark at the very start of a file.
-        expected.update((file, i + 1, line[1:] if i == 0 and line.startswith("\ufeff") else line)
-                        for i, (_, line) in enumerate(items))
+        expected.update((file, i + 1, line) for i, (_, line) in enumerate(items))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         got = read_log_files(spark, root, root=root)
