@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.sampling import sample_per_class
+from eventlens.llm.sampling import sample_per_class, unit_hash
 from eventlens.llm.textscan import Block, blocks, letter_table, mix
 
 UNKNOWN = "und"
@@ -64,12 +64,12 @@ def ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
                   rows_per_language: int = 2000, ngrams_per_language: int = 8000,
-                  max_languages: int = 256, slots: int = 1 << 18, probes: int = 3) -> LanguageFilters:
+                  slots: int = 1 << 18, probes: int = 3) -> LanguageFilters:
     """Learn the filters from labelled texts.
 
     The fit reads about `rows_per_language` texts of each language, chosen by
     a hash of `key`.  Only the chosen n-grams reach the driver:
-    `ngrams_per_language` for each of at most `max_languages` languages.
+    `ngrams_per_language` for each language, however many there are.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,18 +81,20 @@ def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang",
                     gram, n = np.unique(grams[own == name], return_counts=True)
                     yield pd.DataFrame({"language": name, "gram": gram.view(np.int64), "n": n})
 
-    sample = sample_per_class(texts, language, key, rows_per_language, max_languages)
+    sample = sample_per_class(texts, language, key, rows_per_language)
     counts = (sample.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
               .mapInPandas(count, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
     top = (counts.withColumn("place", F.row_number().over(order))
-           .where(F.col("place") <= ngrams_per_language).select("language", "gram").toPandas())
-    languages = sorted(top["language"].unique())
+           .where(F.col("place") <= ngrams_per_language)
+           .groupBy("language").agg(F.collect_list("gram").alias("grams")).toPandas())
+    known = dict(zip(top["language"], top["grams"]))
+    languages = sorted(known)
     rows = np.zeros((slots, max(1, -(-len(languages) // 64))), dtype=np.uint64)
     false_rate = np.zeros(len(languages))
     for i, name in enumerate(languages):
-        grams = top.loc[top["language"] == name, "gram"].to_numpy(dtype=np.int64).view(np.uint64)
+        grams = np.asarray(known[name], dtype=np.int64).view(np.uint64)
         bit = np.uint64(1 << (i % 64))
         for k in range(probes):
             rows[_slot(grams, k, slots), i // 64] |= bit
@@ -100,6 +102,21 @@ def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang",
     return LanguageFilters(languages, rows, probes, false_rate)
 
 
+def usual_scores(texts: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
+                 rows_per_language: int = 2000) -> DataFrame:
+    """``(language, usual)``: the score that 19 of 20 labelled texts of a language reach.
+
+    Filters learned from one half of the texts judge a sample of the other half.
+    Languages without a text found there have no row.
+    """
+    learned = unit_hash(F.lit("learned"), F.col(text)) < 0.5
+    filters = fit_languages(texts.where(learned), text, language, key, rows_per_language)
+    others = sample_per_class(texts.where(~learned), language, key, rows_per_language)
+    return (others.select(F.col(language).cast("string").alias("language"), identify(F.col(text), filters).alias("found"))
+            .where(F.col("found.language") == F.col("language"))
+            .groupBy("language").agg(F.percentile_approx("found.score", 0.05).alias("usual")))
+
+
 def identify(text: Column, filters: LanguageFilters) -> Column:
     """A struct of the predicted `language` and a `score` from 0 to 1.
 

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 STEPS = 1 << 30
 
 
-def sample_per_class(rows: DataFrame, label: str, key: str, size: int, classes: int) -> DataFrame:
-    """About `size` rows of each of the `classes` most frequent labels.
+def sample_per_class(rows: DataFrame, label: str, key: str, size: int, classes: int | None = None) -> DataFrame:
+    """About `size` rows of each of the `classes` most frequent labels, or of every label.
 
     Rows are chosen by a hash of `key`, so a rerun takes the same rows.  Rows
-    without a label are left out.  Only one count per label reaches the driver.
+    without a label are left out.
     """
-    counts = (rows.where(F.col(label).isNotNull()).groupBy(label).count()
-              .orderBy(F.desc("count"), label).limit(classes).collect())
-    keep = F.lit(False)
-    for value, count in counts:
-        keep = keep | ((F.col(label) == F.lit(value)) & (unit_hash(F.col(key)) < size / count))
-    return rows.where(keep)
+    counts = (rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("sampled_label"))
+              .agg(F.count(F.lit(1)).alias("sampled_count")))
+    if classes is not None:
+        counts = counts.orderBy(F.desc("sampled_count"), "sampled_label").limit(classes)
+    return rows.join(F.broadcast(counts), (F.col(label) == F.col("sampled_label"))
+                     & (unit_hash(F.col(key)) < size / F.col("sampled_count")), "left_semi")
 
 
 def unit_hash(*columns: Column) -> Column:
