@@ -179,7 +179,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         sets: list[np.ndarray] = [np.zeros(0, np.uint64)] * len(rows)
         for start, elements, own, counts in _bags(rows["text"]):
             copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            each = np.repeat(elements, counts) + (copy.astype(np.uint64) << np.uint64(48))
+            each = np.repeat(mix(elements.copy()), counts) + copy.astype(np.uint64)
             cuts = np.searchsorted(np.repeat(own, counts), np.arange(own[-1] + 2))
             for i in range(own[-1] + 1):
                 sets[start + i] = each[cuts[i]:cuts[i + 1]]

@@ -177,6 +177,11 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_texts_with_very_many_copies_of_a_shingle_are_linked(spark):
+    docs = table(spark, [(i, "ha " * n, "xx", "s") for i, n in enumerate((80_000, 80_100))])
+    assert {r.class_id for r in bag_minhash.near_duplicates(docs).collect()} == {0}
+
+
 def test_signatures_estimate_weighted_similarity_without_bias():
     draw = np.random.default_rng(5)
     elements = draw.integers(0, 1 << 48, 200).astype(np.uint64)
