@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (bag_minhash, compression_quality, language_id, mixing, packing,
+from eventlens.llm import (bag_minhash, compression_quality, language_id, license_scan, mixing, packing,
                            quality_rules, toxicity, url_filter, vector_dedup)
+from eventlens.llm.license_notices import NOTICES, PHRASES
 from eventlens.llm.textscan import limit_batches
 
 
@@ -119,3 +120,23 @@ def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows: vec_id, n_links, component_id (the smallest vec_id of the group), kept.
     """
     return vector_dedup.near_vectors(table(spark, base_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes.
+
+    Rows: doc_id, n_words; n_base, first_word, last_word and base_labels of the short
+    phrases (how many places, where the first and last begin, which licenses); labels of
+    all notices; score (the similarity of the best, 0 without any).
+    """
+    found = license_scan.scan_notices(table(spark, base_dir, "documents"), PHRASES + NOTICES)
+    base = F.filter("spans", lambda s: (s["notice"] < len(PHRASES)) & (s["similarity"] == 1))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return (found.withColumn("base", base)
+            .select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+                    F.array_min("base.begin").alias("first_word"), F.array_max("base.begin").alias("last_word"),
+                    labels(F.col("base")).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                    F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score")))
