@@ -148,8 +148,9 @@ def scan_notices(documents: DataFrame, notices: list[tuple[str, str]], key: str
     place = F.struct("notice", (F.col("low") - F.col("slack")).alias("first"),
                      (F.col("high") + F.col("size") + F.col("slack")).alias("last"))
     places = merged.groupBy("key", "digest", "row").agg(F.collect_list(place).alias("places"))
-    # Equal texts under one key have equal places; one of them is compared.
-    unique = places.groupBy("key", "digest").agg(F.any_value("places").alias("places"))
+    # Equal texts under one key have equal places; one of them is compared.  Written out, the
+    # list has a known size, and where it is short Spark need not shuffle the texts.
+    unique = materialize(places.groupBy("key", "digest").agg(F.any_value("places").alias("places")), "license-places")
     texts = documents.select(F.col(key).alias("k"), F.col(text).alias("text")).withColumn("d", F.xxhash64("text"))
     compared = (texts.join(unique, F.col("k").eqNullSafe(F.col("key")) & (F.col("d") == F.col("digest")))
                 .select("key", "digest", _compare(wanted)(F.col("text"), F.col("places")).alias("spans")))
