@@ -148,4 +148,5 @@ def identify(text: Column, filters: LanguageFilters) -> Column:
             score[here] = np.where(n > 0, shares.max(axis=0).clip(0, 1), 0)
         return pd.DataFrame({"language": names[chosen], "score": score})
 
-    return predict(text)
+    # Otherwise Spark runs the function once more for each condition on its result.
+    return predict.asNondeterministic()(text)
