@@ -1,191 +1,145 @@
-"""Exactly-once streaming jobs built on ``foreachBatch`` and versioned state.
-
-The streaming jobs judge lateness by the largest event time already seen at
-a smaller ingest offset (the arrival-order watermark).  That value is global
-across all keys, so it cannot live in a per-key state processor, and Spark's
-own watermark only moves between micro-batches.  Each micro-batch is
-therefore handled as an ordinary DataFrame: the watermark is carried between
-batches as three numbers, refined inside the batch with a distributed prefix
-maximum, and the job's own state (open window counts, cap counters, buffered
-rows) is a set of Parquet tables written once per batch id.
-
-Batch ``k`` reads the state versions written by the latest earlier batch and
-writes version ``k`` plus its output partitions ``batch=k``, overwriting
-both.  When Spark re-runs a batch after a failure it sees the same input and
-writes the same files, so a restart neither loses nor repeats rows.  All
-folders live under one run folder inside the shared checkpoint folder.
+"""Streaming jobs whose state, timers and progress Spark keeps.
+
+A job is a chain of streaming queries that share a folder.  The first lands new rows in a
+log in arrival order (see `eventlens.sources.arrivals`), the next ones read that log, and
+each has its own checkpoint.  Whether a row is late is judged row by row, by the largest
+event time seen until then, which the log's rows carry.  Spark's watermark never runs ahead
+of that value, so it only decides when windows are released and timers fire.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.operators.ordering import prior_max
 from eventlens.session import scratch_path
+from eventlens.sources.arrivals import arrival_stream, is_complete, land, log_files
 
+#: Settings of the session that detects: a state store that state with timers needs, and a
+#: last batch after the input is read, in which timers fire and windows close.
+SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+}
 
-class StateStore:
-    """Named state tables, one version per micro-batch id."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._written: dict[str, set[int]] = {}
-
-    def _path(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _fs(self, p):
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def versions(self, name: str) -> list[int]:
-        p = self._path(f"{self.root}/{name}")
-        fs = self._fs(p)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            leaf = st.getPath().getName()
-            done = self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if leaf.startswith("v=") and fs.exists(done):
-                out.append(int(leaf[2:]))
-        return sorted(out)
-
-    def load(self, name: str, before: int, schema: T.StructType) -> DataFrame:
-        """The latest version written by a batch earlier than `before`, or empty."""
-        earlier = [v for v in self.versions(name) if v < before]
-        if not earlier:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={earlier[-1]}")
-
-    def save(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
-        self._written.setdefault(name, set()).add(batch_id)
 
-    def prune(self, batch_id: int) -> None:
-        """Remove versions this process wrote that no re-run can need any more.
+TYPES = {"long": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType(),
+         "boolean": T.BooleanType()}
 
-        Spark may run `batch_id` again until it has recorded the batch as done,
-        so the version that the batch started from stays.
-        """
-        for name, ids in self._written.items():
-            earlier = sorted(i for i in ids if i < batch_id)
-            for v in earlier[:-1]:
-                p = self._path(f"{self.root}/{name}/v={v}")
-                self._fs(p).delete(p, True)
-                ids.discard(v)
 
+def columns(text: str) -> T.StructType:
+    """A schema from text such as ``"seq long, day date"``."""
+    return T.StructType([T.StructField(name, TYPES[kind]) for name, kind in map(str.split, text.split(","))])
 
-# ------------------------------------------------------------- watermark
 
-WATERMARK = T.StructType([
-    T.StructField("m_all", T.LongType()),     # largest time so far
-    T.StructField("max_seq", T.LongType()),   # largest ingest offset so far
-    T.StructField("m_below", T.LongType()),   # largest time at a smaller offset than max_seq
-])
+class Log(NamedTuple):
+    """Where a log lies and what its rows hold."""
 
+    path: str
+    schema: T.StructType
 
-class ArrivalWatermark:
-    """The largest event time seen at a smaller ingest offset, row by row."""
 
-    def __init__(self, state: StateStore, batch_id: int, name: str = "watermark"):
-        self.state, self.batch_id, self.name = state, batch_id, name
-        row = state.load(name, batch_id, WATERMARK).collect()
-        self.m_all, self.max_seq, self.m_below = (row[0] if row else (None, None, None))
+class StreamRun:
+    """One run of a job in its folder `root`, which a later run continues.
 
-    def annotate(self, rows: DataFrame, time_ms: str, out_col: str = "m") -> DataFrame:
-        """Add `out_col` to rows that all raise the watermark (valid times)."""
-        inside = prior_max(rows, "seq", time_ms, "_m_in")
-        if self.m_all is None:
-            carried = F.lit(None).cast("long")
-        else:
-            carried = F.when(F.col("seq") == F.lit(self.max_seq), F.lit(self.m_below)) \
-                .otherwise(F.lit(self.m_all))
-        return inside.withColumn(out_col, F.greatest(carried, F.col("_m_in"))).drop("_m_in")
-
-    def advance(self, rows: DataFrame, time_ms: str) -> int | None:
-        """Fold this batch's rows in, save the new state and return the largest time."""
-        top = rows.agg(F.max(time_ms).alias("t"), F.max("seq").alias("s")).first()
-        b_all, b_seq = top["t"], top["s"]
-        if b_seq is not None:
-            b_below = rows.where(F.col("seq") < F.lit(b_seq)).agg(F.max(time_ms)).first()[0]
-            if self.max_seq is None or b_seq > self.max_seq:
-                self.m_below = _max(self.m_all, b_below)
-            else:
-                self.m_below = _max(self.m_below, b_below)
-            self.m_all = _max(self.m_all, b_all)
-            self.max_seq = b_seq if self.max_seq is None else max(self.max_seq, b_seq)
-        self.state.save(self.name, self.batch_id, self.state.spark.createDataFrame(
-            [(self.m_all, self.max_seq, self.m_below)], WATERMARK))
-        return self.m_all
-
-
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
-
-
-# ------------------------------------------------------------- running a job
-
-Step = Callable[[DataFrame, int, StateStore], dict[str, DataFrame]]
-Finish = Callable[[int, StateStore], dict[str, DataFrame]]
-
-
-def run_stream(spark: SparkSession, source: DataFrame, name: str, step: Step,
-               finish: Finish | None, outputs: dict[str, T.StructType],
-               root: str | None = None, final: bool = True,
-               every: str | None = None,
-               written: Callable[[str, DataFrame], None] | None = None) -> dict[str, DataFrame]:
-    """Run `step` on every micro-batch of `source` until the input is drained.
-
-    With `every` (such as ``10 seconds``) the query looks for new input that often
-    and runs until it is stopped; nothing is then released at an end.  `written` is
-    called with the name and rows of each output once they are stored.
-
-    `step(batch, batch_id, state)` returns rows to append per named output;
-    `finish(next_id, state)` returns the rows released once the input has
-    ended (windows still open, buffered rows); with ``final=False`` the run
-    stops at the end of the available input without releasing them, so a
-    later run with the same `root` continues where it stopped.  Returns
-    every named output as appended so far.
+    Without `every` each query takes what input there is and ends; with `final` the input
+    then counts as ended, and what waits for later events is released.  With `every`
+    (such as ``10 seconds``) the queries look for new input that often until they are stopped.
+    `log_files_per_batch` cuts the log into batches of so many files.
     """
-    root = root or scratch_path(spark, name)
-    state = StateStore(spark, f"{root}/state")
-    out = f"{root}/output"
-
-    def append(rows_of: dict[str, DataFrame], part: object) -> None:
-        for label, rows in rows_of.items():
-            path = f"{out}/{label}/batch={part}"
-            rows.write.mode("overwrite").parquet(path)
-            if written:
-                written(label, spark.read.schema(outputs[label]).parquet(path))
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        append(step(batch, batch_id, state), batch_id)
-        state.save("_batches", batch_id, spark.createDataFrame([(batch_id,)], "id long"))
-        state.prune(batch_id)
-
-    query = (source.writeStream.queryName(f"{name}_{abs(hash(root)) % 10**8}")
-             .foreachBatch(each)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(**({"processingTime": every} if every else {"availableNow": True})).start())
-    query.awaitTermination()
-    if finish is not None and final and not every:
-        done = state.versions("_batches")
-        next_id = done[-1] + 1 if done else 0
-        append(finish(next_id, state), "end")
-    result = {}
-    for label, schema in outputs.items():
-        path = f"{out}/{label}"
-        if state._fs(state._path(path)).exists(state._path(path)):
-            result[label] = spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def __init__(self, spark: SparkSession, name: str, root: str | None, final: bool, every: str | None,
+                 log_files_per_batch: int | None = None):
+        self.spark, self.name = spark, name
+        self.session = spark.newSession()
+        for setting in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+            self.session.conf.set(setting, spark.conf.get(setting))
+        for setting, value in SETTINGS.items():
+            self.session.conf.set(setting, value)
+        self.root = (root or scratch_path(spark, name)).rstrip("/")
+        self.final, self.every, self.step = final and not every, every, log_files_per_batch
+        self.running: list[StreamingQuery] = []
+
+    def _start(self, writer: DataStreamWriter, part: str) -> None:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = (writer.queryName(f"{self.name}-{part}-{abs(hash(self.root)) % 10**8}")
+                  .option("checkpointLocation", f"{self.root}/checkpoints/{part}").trigger(**trigger))
+        query = writer.start()
+        if self.every:
+            self.running.append(query)
         else:
-            result[label] = spark.createDataFrame([], schema)
-    return result
+            query.awaitTermination()
+
+    def arrivals(self, source: DataFrame, rows: Callable[[DataFrame], DataFrame], schema: T.StructType,
+                 rejects: Callable[[DataFrame], DataFrame] | None = None) -> Log:
+        """Land what `rows` makes of each batch of the source in a log.
+
+        `schema` is that of the landed rows, with ``seq`` and ``time_ms``.  What `rejects`
+        makes of a batch is stored as the output ``quarantine``.
+        """
+        log = f"{self.root}/arrivals"
+
+        def each(batch: DataFrame, batch_id: int) -> None:
+            land(rows(batch).select(*schema.names), batch_id, log)
+            if rejects:
+                self._write(rejects(batch), "quarantine", batch_id)
+
+        self._start(source.writeStream.foreachBatch(each), "arrivals")
+        return Log(log, schema)
+
+    def detect(self, log: Log, plan: Callable[[DataFrame], DataFrame], label: str,
+               finish: Callable[[DataFrame], DataFrame] | None = None,
+               written: Callable[[DataFrame], None] | None = None) -> Log:
+        """Apply `plan` to the log and store its new rows as the output `label`, a log itself.
+
+        `finish` turns the new rows of a batch into what is stored, and `written` is handed
+        the stored rows, once for each batch.
+        """
+        def each(batch: DataFrame, batch_id: int) -> None:
+            if self._write(finish(batch) if finish else batch, label, batch_id) and written:
+                written(self.spark.read.parquet(self._folder(label, batch_id)))
+
+        steps = [{"end": self.final}]
+        if self.step and not self.every:
+            steps = [{"upto": i} for i in range(self.step, len(log_files(log.path)), self.step)] + steps
+        for part in steps:
+            found = plan(arrival_stream(self.session, log.path, log.schema, **part))
+            self._start(found.writeStream.foreachBatch(each), label)
+        return Log(f"{self.root}/output/{label}", found.schema)
+
+    def _folder(self, label: str, batch_id: int) -> str:
+        return f"{self.root}/output/{label}/batch={batch_id:010d}"
+
+    def _write(self, rows: DataFrame, label: str, batch_id: int) -> bool:
+        """Store the rows of a batch; False if an earlier run of the batch has done so."""
+        folder = self._folder(label, batch_id)
+        if is_complete(self.spark, folder):
+            return False
+        rows.write.mode("overwrite").parquet(folder)
+        return True
+
+    def wait(self) -> None:
+        """With `every`, wait until a query stops or fails, and stop the others."""
+        if self.running:
+            try:
+                while all(q.isActive for q in self.running):
+                    self.running[-1].awaitTermination(1)
+            finally:
+                for query in self.running:
+                    query.stop()
+            for query in self.running:
+                if query.exception():
+                    raise query.exception()
+
+    def output(self, label: str, schema: T.StructType) -> DataFrame:
+        """All rows stored under a label so far."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/output/{label}")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path.toString()).select(*schema.names)
