@@ -151,7 +151,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     `class_id` is the smallest key of the documents linked to this one, directly or
     through others; `kept` marks the document with that key.  Case and
     punctuation count, white space does not.  Texts with fewer than five
-    words are one shingle; texts without a word and nulls are alone.
+    words are one shingle; texts without a word and nulls are alone.  So are rows without
+    a key: their `class_id` is null and they are kept.  To compare them, number the rows.
 
     Documents with equal multisets are compared once.  A cluster of more than `block`
     different documents is compared in pairs of blocks, so no task holds more than two
@@ -196,5 +197,5 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     grouped = (bags.select("bag", "doc").join(classes, F.col("doc") == F.col("node"), "left")
                .select("bag", F.coalesce("component", "doc").alias("class_id")))
     return (signed.select("key", "bag").join(grouped, "bag", "left")
-            .select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
-            .withColumn("kept", F.col(key) == F.col("class_id")))
+            .select(F.col("key").alias(key), F.when(F.col("key").isNotNull(), F.coalesce("class_id", "key")).alias("class_id"))
+            .withColumn("kept", F.col(key).isNull() | (F.col(key) == F.col("class_id"))))

@@ -69,7 +69,8 @@ def pack_sequences(documents: DataFrame, key: str = "doc_id", text: str = "text"
     the arrays `docs` (keys), `starts` (the first word of the piece in its document),
     `lengths` and `texts`.  A document longer than the longest sequence is cut into
     pieces before a word; put together they give the text again.  A document
-    without a word takes no room but is listed, a null text as an empty one.
+    without a word takes no room but is listed, a null text as an empty one.  Keys may
+    be null or come twice.
 
     Documents are spread by hash over tasks of about `task_chars` characters, each
     packed on its own, which leaves at most a few sequences per task with room.
@@ -103,9 +104,11 @@ def pack_sequences(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     kind = dict(documents.dtypes)[key]
     tasks = 1 + (documents.agg(F.sum(F.length(text))).first()[0] or 0) // task_chars
-    return (documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
+    # Keys travel as text: pandas would turn whole numbers beside a null into floats.
+    return (documents.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"),
                              F.pmod(F.xxhash64(key, F.length(text)), F.lit(tasks)).alias("task"))
             .groupBy("task").applyInPandas(
                 lambda rows: pack(rows),
-                f"sequence long, capacity int, length int, docs array<{kind}>, "
-                "starts array<int>, lengths array<int>, texts array<string>"))
+                "sequence long, capacity int, length int, docs array<string>, "
+                "starts array<int>, lengths array<int>, texts array<string>")
+            .withColumn("docs", F.col("docs").cast(f"array<{kind}>")))

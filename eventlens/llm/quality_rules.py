@@ -148,7 +148,10 @@ def _concentrate(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     The determinant of the covariance never grows in such a step.
     """
     measured = rows.join(shapes, "kind").select("kind", *FEATURES, _distance().alias("distance"))
-    limits = measured.groupBy("kind").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+    # Written, the limits have a known size, and a short list of them is sent to the texts
+    # instead of all texts of a large source to one task.
+    limits = materialize(measured.groupBy("kind").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")),
+                         "text-limits")
     names = list(FEATURES)
     core = (measured.join(limits, "kind").where(F.col("distance") <= F.col("limit")).groupBy("kind")
             .agg(*(F.avg(name).alias(f"mean{i}") for i, name in enumerate(names)),

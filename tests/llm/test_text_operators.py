@@ -225,6 +225,13 @@ def test_blocks_go_to_the_highest_quotients(spark):
         assert [got[s, f"n{i}"] for i in range(len(wants))] == won
 
 
+def test_packing_returns_every_id_unchanged(spark):
+    ids = [None, 1152921504606846977, -5, None]
+    rows = spark.createDataFrame([(i, "three short words") for i in ids], "doc_id long, text string")
+    got = [d for r in packing.pack_sequences(rows).collect() for d in r.docs]
+    assert sorted(got, key=str) == sorted(ids, key=str)
+
+
 def test_packed_sequences_hold_every_text(corpus):
     costs = {n: n * (1 + n / 1000) for n in (50, 120, 400)}
     got = packing.pack_sequences(corpus, costs=costs, task_chars=40_000).collect()
