@@ -37,24 +37,59 @@ def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = 30,
     return centre, components @ rotation
 
 
-def table_masks(vectors: int, bits: int, least_cosine: float, recall: float = 0.998,
-                per_bucket: int = 32, seed: int = 7) -> list[int]:
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1.  Very short and very long ones are scaled first, or their squares would be lost."""
+    vectors = vectors / np.abs(vectors).max(axis=1)[:, None]
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
+def binary_codes(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """One bit for each learned direction, as whole numbers."""
+    signs = (unit(vectors) - centre) @ projection >= 0
+    return (signs * (np.uint64(1) << np.arange(signs.shape[1], dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+
+
+def differing_bits(sample: np.ndarray, centre: np.ndarray, projection: np.ndarray, least_cosine: float,
+                   pairs: int = 20_000, seed: int = 7) -> np.ndarray:
+    """The bits in which vectors of the sample differ from made-up neighbours at the least cosine.
+
+    How often a bit differs depends on where the vectors lie: subtracting the centre widens
+    the angles between vectors that have much in common.
+    """
+    random = np.random.default_rng(seed)
+    one = unit(sample)[random.integers(len(sample), size=pairs)]
+    away = random.normal(size=one.shape)
+    away -= (away * one).sum(axis=1)[:, None] * one
+    near = least_cosine * one + math.sqrt(1 - least_cosine ** 2) * unit(away)
+    return binary_codes(one, centre, projection) ^ binary_codes(near, centre, projection)
+
+
+def table_masks(vectors: int, bits: int, differing: np.ndarray, recall: float = 0.998,
+                comparisons: int = 256, seed: int = 7) -> list[int]:
     """The bits each table looks at, as masks.
 
-    Their number grows with the logarithm of the number of vectors, so buckets keep
-    their size.  A pair at the least cosine differs in a bit with probability angle /
-    pi; there are as many tables as find it with probability `recall`.
+    With more bits a vector meets fewer others in a table, but more tables are needed.  The
+    number is taken that costs least, if sending a vector to a table costs as much as so
+    many `comparisons`.  Tables are added until the share `recall` of the pairs in `differing`, which
+    are as far apart as linked vectors can be, is equal in all bits of one of them.
     """
-    looked_at = min(bits, max(2, math.ceil(math.log2(max(1, vectors / per_bucket)))))
-    equal = (1 - math.acos(least_cosine) / math.pi) ** looked_at
+    alike = 1 - np.bitwise_count(differing) / bits
+
+    def work(looked_at: int) -> float:
+        found = min((alike ** looked_at).mean(), 0.99)
+        return math.log(1 - recall) / math.log1p(-found) * (comparisons + vectors / 2 ** looked_at)
+
+    looked_at = min(range(1, bits), key=work)
     random = np.random.default_rng(seed)
     order: list[int] = []
-    masks = []
-    for _ in range(math.ceil(math.log(1 - recall) / math.log(1 - equal))):
+    masks: list[int] = []
+    missed = differing
+    while not masks or len(missed) > (1 - recall) * len(differing):
         if len(order) < looked_at:  # every bit is used before any comes again
             order += [b for b in random.permutation(bits).tolist() if b not in order]
         masks.append(sum(1 << b for b in order[:looked_at]))
         order = order[looked_at:]
+        missed = missed[(missed & np.uint64(masks[-1])) != 0]
     return masks
 
 
@@ -104,11 +139,15 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     chosen = [np.array(r["vector"]) for r in distinct.where(unit_hash("key") < sample / max(total, 1))
               .select("vector").collect()]
-    learned = {}
+    learned, differing = {}, [np.zeros(1, np.uint64)]
     for length, _ in by_length:
-        some = [v / np.linalg.norm(v) for v in chosen if len(v) == length]
-        learned[length] = learn_rotation(np.array(some)) if len(some) > 1 else (np.zeros(length), np.eye(length)[:, :BITS])
-    masks = table_masks(most, BITS, least_cosine)
+        some = np.array([v for v in chosen if len(v) == length])
+        if len(some) < 2:
+            some = np.eye(length)
+        learned[length] = learn_rotation(unit(some)) if length > 1 else (np.zeros(1), np.eye(1))
+        if length > 1:
+            differing.append(differing_bits(some, *learned[length], least_cosine))
+    masks = table_masks(most, BITS, np.concatenate(differing))
 
     @F.pandas_udf("long")
     def encode(vectors: pd.Series) -> pd.Series:
@@ -117,10 +156,7 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
         for length in np.unique(lengths):
             at = np.flatnonzero(lengths == length)
             x = np.stack(vectors.iloc[at].to_list())
-            centre, projection = learned[int(length)]
-            signs = (x / np.linalg.norm(x, axis=1)[:, None] - centre) @ projection >= 0
-            codes[at] = (signs * (np.uint64(1) << np.arange(signs.shape[1], dtype=np.uint64))).sum(
-                axis=1, dtype=np.uint64)
+            codes[at] = binary_codes(x, *learned[int(length)])
         return pd.Series(codes.view(np.int64))
 
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -148,9 +184,8 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
             left, right = (at, at) if i == j else (at[part[at] == i], at[part[at] == j])
             if i == j and len(at) < 2 or not len(left) or not len(right):
                 continue
-            unit = [np.stack(rows["vector"].iloc[side].to_list()) for side in (left, right)]
-            unit = [x / np.linalg.norm(x, axis=1)[:, None] for x in unit]
-            a, b = np.nonzero(unit[0] @ unit[1].T >= least_cosine)
+            ones, others = (unit(np.stack(rows["vector"].iloc[side].to_list())) for side in (left, right))
+            a, b = np.nonzero(ones @ others.T >= least_cosine)
             a, b = left[a], right[b]
             new = a < b if i == j else np.ones(len(a), bool)
             for mask in signed[:rows["table"].iloc[at[0]]]:  # pairs that met in an earlier table count there

@@ -96,3 +96,28 @@ def test_vectors_match_all_pairs(spark):
         assert sum(r.n_links for r in got) >= 0.97 * sum(links.values())
         assert sum(r.component_id == component[r.vec_id] for r in got) >= 0.97 * len(got)
     assert vector_dedup.near_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.75])
+def test_tables_find_links_between_vectors_with_much_in_common(common):
+    random = np.random.default_rng(1)
+
+    def draw(n):
+        return vector_dedup.unit(math.sqrt(1 - common) * vector_dedup.unit(random.normal(size=(n, 64)))
+                                 + math.sqrt(common) * np.eye(64)[0])
+
+    sample = draw(10_000)
+    learned = vector_dedup.learn_rotation(sample)
+    masks = vector_dedup.table_masks(1_000_000, 64, vector_dedup.differing_bits(sample, *learned, 0.98))
+    one, cosine = draw(10_000), random.uniform(0.98, 0.985, size=(10_000, 1))
+    away = random.normal(size=one.shape)
+    away = vector_dedup.unit(away - (away * one).sum(axis=1)[:, None] * one)
+    other = cosine * one + np.sqrt(1 - cosine ** 2) * away
+    differing = vector_dedup.binary_codes(one, *learned) ^ vector_dedup.binary_codes(other, *learned)
+    assert np.any([(differing & np.uint64(m)) == 0 for m in masks], axis=0).mean() >= 0.99
+
+
+def test_very_short_and_one_dimensional_vectors_are_linked(spark):
+    rows = [(1, [1e-200, 2e-200], 0), (2, [1.0, 2.0], 0), (3, [2.0, -1.0], 0), (4, [3.0], 0), (5, [1e-300], 0)]
+    got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long"))
+    assert {r.vec_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
