@@ -76,6 +76,11 @@ def day_from_seconds(c: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def dated_ms(c: str | Column) -> Column:
+    """True for epoch milliseconds that have a day, which times beyond `LIMIT_MS` have not."""
+    return _within(c, LIMIT_MS).isNotNull()
+
+
 def day_from_ms(c: str | Column) -> Column:
     days = (floor_to(_within(c, LIMIT_MS), DAY_MS) / F.lit(DAY_MS)).cast("int")
     return F.date_from_unix_date(days)

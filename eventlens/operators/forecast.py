@@ -35,9 +35,12 @@ def series_features(counts: DataFrame, keys: Sequence[str], step: int,
     `window` steps up to ``t`` (fewer at the start); ``target`` is the count
     one step after ``t`` (null on the last step, the one to forecast).  The
     first and last step are those of the whole table, so every key's series
-    ends on the same step.
+    ends on the same step.  Steps with less than a hundredth of the usual number
+    of events, as stray times make them, are neither first nor last.
     """
-    lo, hi = counts.agg(F.min("t"), F.max("t")).first()
+    steps = counts.groupBy("t").agg(F.sum("y").alias("n"))
+    usual = steps.agg(F.percentile_approx("n", 0.5)).first()[0] or 0
+    lo, hi = steps.where(F.col("n") * 100 >= usual).agg(F.min("t"), F.max("t")).first()
     if lo is None:
         lo = hi = 0
     n = (hi - lo) // step + 1

@@ -43,14 +43,15 @@ def _trim(counts: pd.Series, group_col: str, capacity: int) -> pd.Series:
 
     All counts of a group fall by its next largest one.  As that takes the
     same from `capacity` + 1 items at least, the counts stay low by no more than the
-    group's rows / (capacity + 1), however often a task trims.
+    group's rows / (capacity + 1), however often a task trims.  Among equal counts the
+    first `capacity` items stay, with a count of 0.
     """
     groups = counts.groupby(level=group_col, dropna=False, sort=False)
     place = groups.rank(method="first", ascending=False)
     next_largest = counts[place == capacity + 1].droplevel(
         [name for name in counts.index.names if name != group_col])
     left = counts - counts.index.get_level_values(group_col).map(next_largest).fillna(0).astype("int64")
-    return left[left > 0]
+    return left[place <= capacity]
 
 
 def _local_summary(group_col: str, item_cols: list[str], capacity: int,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import (
-    DAY_MS, day_from_ms, duration_ms, plausible_ms, timestamp_text)
+    DAY_MS, dated_ms, day_from_ms, duration_ms, plausible_ms, timestamp_text)
 from eventlens.operators.forecast import fit_and_forecast, series_features, step_counts
 from eventlens.operators.sketches import approx_distinct
 from eventlens.operators.windows import sliding_counts
@@ -24,10 +24,11 @@ def channel_window_counts(events: DataFrame, size="1 day", slide="5 seconds",
     """Events per channel and behaviour in sliding windows, `exclude` dropped.
 
     Returns ``(window_start, window_end, channel, behavior, count)`` with the
-    bounds as UTC text.  Only exact matches are excluded; null passes.
+    bounds as UTC text.  Only exact matches are excluded; null passes.  Times beyond
+    what a date can hold are left out.
     """
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
-    kept = events.where(F.col("ts").isNotNull())
+    kept = events.where(dated_ms("ts"))
     if exclude:
         kept = kept.where(~F.coalesce(F.col("behavior").isin(*exclude), F.lit(False)))
     counts = sliding_counts(kept, ["channel", "behavior"], F.col("ts"), size_ms, slide_ms,
@@ -39,7 +40,7 @@ def channel_window_counts(events: DataFrame, size="1 day", slide="5 seconds",
 
 def _dated(spark, base_dir, columns):
     return (read_table(spark, base_dir, TABLE, columns)
-            .where(F.col("ts").isNotNull()).withColumn("day", day_from_ms("ts")))
+            .where(dated_ms("ts")).withColumn("day", day_from_ms("ts")))
 
 
 def channel_stats(spark: SparkSession, base_dir: str, size="1 day",

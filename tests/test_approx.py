@@ -111,3 +111,9 @@ def test_trimmed_counts_stay_within_the_bound():
     left = sketches._trim(counts, "g", 100)
     assert len(left) <= 100
     assert all(0 <= counts[7, i] - left.get((7, i), 0) <= len(items) / 101 for i in range(40))
+
+
+def test_trimmed_equal_counts_leave_enough_items():
+    index = pd.MultiIndex.from_product([[1], range(500)], names=["g", "item"])
+    left = sketches._trim(pd.Series(3, index=index), "g", 100)
+    assert len(left) == 100

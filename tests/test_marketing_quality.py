@@ -38,6 +38,14 @@ def test_channel_stats_matches_sql(spark, small_dir):
     assert n > 0
 
 
+def test_times_beyond_any_date_are_left_out(spark):
+    # The times are made up for the test: the two ends of BIGINT.
+    rows = [("a", "view", t) for t in (1_791_000_000_000, 2**63 - 1, -2**63, None)]
+    events = spark.createDataFrame(rows, "channel string, behavior string, ts long")
+    got = mk.channel_window_counts(events, "1 minute", "30 seconds").collect()
+    assert [r["count"] for r in got] == [1, 1]
+
+
 @pytest.mark.parametrize("method", ["panes", "running"])
 def test_sliding_plans_agree(spark, odd_dir, method):
     from eventlens.operators.windows import sliding_counts
