@@ -50,16 +50,17 @@ def _terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
-                 key: str = "doc_id", rows_per_class: int = 5000, terms: int = 1000, least_chi2: float = 80.0,
+                 key: str = "doc_id", rows_per_class: int = 5000, terms: int = 1000, least_terms: int = 20,
                  factors: int = 4, iterations: int = 60, penalty: float = 1e-3) -> TermPairs:
     """Learn from about `rows_per_class` labelled texts of each class.
 
     `labels` holds `key` and a 0/1 `label`; the rows chosen from it by hash
     are small enough to send to every task, so the texts are not shuffled.
-    The model keeps at most `terms` hashed terms, those whose presence differs
-    most between the classes by a chi-squared test, and none below `least_chi2`,
-    which chance reaches among many terms.  Without labelled texts of both
-    classes, or without such a term, every text gets the same score.
+    The model keeps at most `terms` hashed terms, those whose presence differs most between
+    the classes by a likelihood ratio test.  Chance alone would bring in fewer than one of
+    all terms seen, however few or many labels there are.  The `least_terms` that speak most
+    for toxic texts stay in any case, so that a handful of labels teaches something.  Without labelled texts of both
+    classes, or without a term, every text gets the same score.
     """
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -80,12 +81,21 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", label:
     if positive and negative:
         seen = (sample.select("label", F.explode("terms").alias("term")).groupBy("term")
                 .agg(F.sum("label").alias("hits"), F.sum(1 - F.col("label")).alias("others")))
-        rate = (F.col("hits") + F.col("others")) / (positive + negative)
-        gap = F.col("hits") / positive - F.col("others") / negative
-        chi2 = gap * gap * (positive * negative / (positive + negative)) / (rate * (1 - rate))
-        vocabulary = [str(row["term"]) for row in
-                      seen.where(rate < 1).select("term", chi2.alias("chi2")).where(F.col("chi2") >= least_chi2)
-                      .orderBy(F.desc("chi2"), "term").limit(terms).collect()]
+        cells = [(F.col("hits"), positive), (F.col("others"), negative)]
+        present = F.col("hits") + F.col("others")
+
+        def part(n: Column, expected: Column) -> Column:
+            return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+
+        total = positive + negative
+        ratio = 2 * sum(part(n, present * size / total) + part(size - n, (total - present) * size / total) for n, size in cells)
+        toxic = F.col("hits") * negative > F.col("others") * positive
+        tested = seen.select("term", ratio.alias("ratio"), toxic.alias("toxic")).persist()
+        least = 2 * math.log(max(2, tested.count()))
+        ranked = (tested.where(F.col("toxic") | (F.col("ratio") >= least))
+                  .orderBy(F.desc("ratio"), "term").limit(terms).collect())
+        vocabulary = [str(row["term"]) for i, row in enumerate(ranked) if row["ratio"] >= least or i < least_terms]
+        tested.unpersist()
     prior = log_odds(labels, label)
     if not vocabulary:
         sample.unpersist()

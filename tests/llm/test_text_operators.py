@@ -254,3 +254,18 @@ def test_empty_tables(nothing):
     assert packing.pack_sequences(nothing).count() == 0
     assert bag_minhash.near_duplicates(nothing).count() == 0
     assert quality_rules.reject_outliers(nothing).count() == 0
+
+
+def test_toxic_only_where_two_words_meet(spark):
+    # The words are made up for the test; each alone is harmless.
+    draw = random.Random(1)
+    rows = []
+    for i in range(600):
+        marks = [w for w in ("grue", "snark") if draw.random() < 0.5]
+        text = draw.choices(["oak", "elm", "ash", "fir", "yew"], k=30) + marks
+        draw.shuffle(text)
+        rows.append((i, " ".join(text), int(len(marks) == 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 400").select("doc_id", "toxic"))
+    judged = docs.where("doc_id >= 400").select("toxic", (toxicity.toxicity(F.col("text"), model) >= 0.5).alias("found"))
+    assert judged.where("found != (toxic = 1)").count() <= 2
