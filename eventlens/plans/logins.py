@@ -117,7 +117,7 @@ _CORE = ["user_id", "event", "ts", "seq"]
 def login_fail_bursts(spark: SparkSession, base_dir: str, min_fails: int = 2,
                       within="2 seconds") -> DataFrame:
     """Bursts of two or more failures within two seconds of the first one."""
-    return fail_bursts(_logins(spark, base_dir, _CORE + ["ip"]), min_fails, within, "anchored")
+    return fail_bursts(_logins(spark, base_dir, _CORE), min_fails, within, "anchored")
 
 
 def login_fail_bursts_per_failure(spark: SparkSession, base_dir: str, min_fails: int = 2,
@@ -149,7 +149,7 @@ def login_fail_pattern_3(spark: SparkSession, base_dir: str, within="2 seconds")
 
 def login_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """One feed of all three detectors' alerts, each tagged with its detector."""
-    logins = _logins(spark, base_dir, _CORE + ["ip"])
+    logins = _logins(spark, base_dir, _CORE)
     feeds = [("burst", fail_bursts(logins)), ("consecutive", consecutive_fails(logins)),
              ("pattern", fail_pattern(logins))]
     out = None
@@ -163,7 +163,7 @@ def burst_source_addresses(spark: SparkSession, base_dir: str, min_fails: int =
                            within="2 seconds") -> DataFrame:
     """Distinct client addresses behind every failure-burst alert."""
     events = attempts(_logins(spark, base_dir, _CORE + ["ip"]))
-    bursts = anchored_bursts(events, _seconds(within))
+    bursts = anchored_bursts(events, _seconds(within), addresses=True)
     return (bursts.where(F.col("fails") >= min_fails)
             .select("user_id", F.col("first_ts").alias("first_fail_time"),
                     F.col("last_ts").alias("last_fail_time"), "fails", "addresses",

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import day_from_ms, day_from_seconds, seconds_to_ms
+from eventlens.operators import ordering, sequences
 from eventlens.operators.graph import connected_components
 from eventlens.operators.sequences import anchored_bursts
 
@@ -18,6 +22,36 @@ def test_account_failing_every_second_for_a_week(spark):
     assert tuple(got) == (seconds // 3, seconds, 3)
 
 
+@pytest.mark.parametrize("within", [2, 7])
+@pytest.mark.parametrize("hot_rows", [1_000_000, 100])
+def test_bursts_of_an_attack_over_hours_match_replay(spark, monkeypatch, within, hot_rows):
+    """Irregular tries with pauses and successes, cut into short stretches, some accounts split over tasks."""
+    monkeypatch.setattr(sequences, "ATTACK_STRETCH", 10)
+    monkeypatch.setattr(ordering, "HOT_ROWS", hot_rows)
+    random.seed(within)
+    rows, want = [], []
+    for user in range(3):
+        now, opened, fails = -50, None, 0
+        for seq in range(600):
+            now += random.choice([0, 0, 1, 1, 1, 2, 3, within, within + 1 if user else 1])
+            failed = random.random() < (1, 0.98, 0.7)[user]
+            rows.append((user, now, seq, failed))
+            if opened is not None and now > opened + within:
+                want.append((user, opened, fails))
+                opened = None
+            if not failed:
+                opened = None
+            elif opened is None:
+                opened, fails = now, 1
+            else:
+                fails += 1
+        if opened is not None:
+            want.append((user, opened, fails))
+    events = spark.createDataFrame(rows, "user_id long, ts long, seq long, is_fail boolean")
+    got = anchored_bursts(events, within).select("user_id", "anchor", "fails").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_chain_of_accounts_is_one_group(spark):
     links = spark.range(1000).select(F.explode(F.array("id", F.col("id") + 1)).alias("account"),
                                      F.col("id").cast("string").alias("address"))
