@@ -2,6 +2,8 @@
 
     python -m eventlens.jobs hot-items --input /data/tables --output /data/out/hot
     python -m eventlens.jobs hot-items --input /data/logs --format text --output /data/out/hot
+    python -m eventlens.jobs store-views --input /data/new_events --output /data/store
+    python -m eventlens.jobs hot-items --input /data/store --format stored --size "7 days" --slide "1 day" --output /data/out/week
     python -m eventlens.jobs ad-clicks --input /data/tables --output /data/out/clicks
     python -m eventlens.jobs channel-stats --input /data/tables --output /data/out/channels
     python -m eventlens.jobs login-alerts --detector pattern --input /data/tables --output /data/out/a
@@ -12,7 +14,8 @@
 
 ``--input`` is a folder of event tables (Parquet, named after the table) or,
 with ``--format text``, a folder of raw comma-separated log files laid out as
-``{kind}/dt={day}/{collector}.csv``.  Every job writes Parquet under
+``{kind}/dt={day}/{collector}.csv``.  ``store-views`` adds the views of new events to a
+store of counts, which ``hot-items`` ranks with ``--format stored``.  Every job writes Parquet under
 ``--output``: one folder per labelled output, plus ``quarantine`` for the bad
 lines of text input.  Defaults are the values the jobs were designed with.
 
@@ -32,6 +35,7 @@ from eventlens.plans.hot_items import leaderboard_text, top_items
 from eventlens.plans.logins import consecutive_fails, fail_bursts, fail_pattern
 from eventlens.plans.marketing import channel_window_counts
 from eventlens.plans.quality import split_by_time
+from eventlens.plans.view_store import add_views, stored_top_items, stored_views
 from eventlens.session import prepare
 from eventlens.sources.logs import bad_lines, parse_lines, read_log_files, with_arrival_seq
 from eventlens.sources.tables import SCHEMAS, read_table
@@ -69,15 +73,19 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     parser = argparse.ArgumentParser(prog="eventlens.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
 
-    def common(p):
+    def common(p, *formats):
         p.add_argument("--input", required=True)
         p.add_argument("--output", required=True)
-        p.add_argument("--format", choices=["table", "text"], default="table")
+        p.add_argument("--format", choices=["table", "text", *formats], default="table")
         p.add_argument("--mode", default="errorifexists",
                        help="Spark save mode for the outputs")
 
-    p = sub.add_parser("hot-items", help="top viewed items per sliding window")
+    p = sub.add_parser("store-views", help="add the views of new events to a store of counts per item and five minutes")
     common(p)
+    p.set_defaults(mode="append")
+
+    p = sub.add_parser("hot-items", help="top viewed items per sliding window")
+    common(p, "stored")
     p.add_argument("--n", type=int, default=5)
     p.add_argument("--size", default="1 hour")
     p.add_argument("--slide", default="5 minutes")
@@ -136,10 +144,16 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     out = args.output.rstrip("/")
 
     bad = None
-    if args.job == "hot-items":
+    if args.job == "store-views":
         events, _, bad = _events(spark, args, "user_behavior")
-        _write(top_items(events, args.n, args.size, args.slide, args.behavior), f"{out}/ranked",
-               args.mode)
+        add_views(events, f"{out}/views")
+    elif args.job == "hot-items":
+        if args.format == "stored":
+            ranked = stored_top_items(stored_views(spark, f"{args.input.rstrip('/')}/views"), args.n, args.size, args.slide)
+        else:
+            events, _, bad = _events(spark, args, "user_behavior")
+            ranked = top_items(events, args.n, args.size, args.slide, args.behavior)
+        _write(ranked, f"{out}/ranked", args.mode)
         _write(leaderboard_text(spark.read.parquet(f"{out}/ranked")), f"{out}/reports", args.mode)
     elif args.job == "parse":
         lines = read_log_files(spark, f"{args.input.rstrip('/')}/{args.kind}", root=args.input)

@@ -41,20 +41,21 @@ def pane_counts(df: DataFrame, keys: Sequence[str], time_ms: Column | str,
                 slide_ms: int, weight: Column | None = None) -> DataFrame:
     """Events (or summed weights) per key and pane of width `slide_ms`."""
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
-    agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    agg = F.count(F.lit(1)) if weight is None else F.sum("_weight")
     return (df.where(t.isNotNull())
-            .select(*keys, floor_to(t, slide_ms).alias("_pane"))
+            .select(*keys, floor_to(t, slide_ms).alias("_pane"), *([] if weight is None else [weight.alias("_weight")]))
             .groupBy(*keys, "_pane")
             .agg(agg.alias("_n")))
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str] | str, time_ms: Column | str,
                    size_ms: int, slide_ms: int, method: str = "auto",
-                   count_col: str = "count") -> DataFrame:
+                   count_col: str = "count", weight: Column | None = None) -> DataFrame:
     """Rows ``(*keys, window_end, count)`` for every non-empty sliding window.
 
     `time_ms` is the event time in epoch milliseconds; rows where it is null
-    are ignored.  `window_end` is epoch milliseconds.
+    are ignored.  `window_end` is epoch milliseconds.  With `weight`, a positive
+    number per row, the rows' weights are summed instead of the rows counted.
     """
     keys = _keys(keys)
     if size_ms <= 0 or slide_ms <= 0 or size_ms % slide_ms:
@@ -62,7 +63,7 @@ def sliding_counts(df: DataFrame, keys: Sequence[str] | str, time_ms: Column | s
     overlap = size_ms // slide_ms
     if method == "auto":
         method = "running" if overlap > RUNNING_SUM_OVERLAP else "panes"
-    panes = pane_counts(df, keys, time_ms, slide_ms)
+    panes = pane_counts(df, keys, time_ms, slide_ms, weight)
     if method == "panes":
         return _spread_panes(panes, keys, size_ms, slide_ms, count_col)
     if method == "running":

@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import scratch_path
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,7 +28,7 @@ def merge_batch(batch: DataFrame, table_path: str, day: Column, key: str = "seq"
     """
     spark = batch.sparkSession
     new = batch.withColumn("day", day).dropDuplicates([key])
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         landed = spark.read.schema(new.select(key, "day").schema).parquet(table_path)
         days = new.select("day").distinct()
         known = landed.join(days.withColumnRenamed("day", "d"), F.col("day").eqNullSafe(F.col("d")), "left_semi")

@@ -70,3 +70,13 @@ def test_stream_command_appends_alerts(spark, small_dir):
     jobs.run(["stream", "--job", "consecutive-fails", "--input", small_dir, "--output", out], spark)
     stored = spark.read.parquet(f"{out}/output/alerts").drop("batch")
     assert canon(stored.toPandas()).equals(canon(logins.consecutive_login_fails(spark, small_dir).toPandas()))
+
+
+def test_ranking_from_stored_views(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="eventlens-cli-")
+    for _ in range(2):  # events that come again add nothing
+        jobs.run(["store-views", "--input", small_dir, "--output", f"{out}/store"], spark)
+    jobs.run(["hot-items", "--format", "stored", "--input", f"{out}/store", "--size", "7 days", "--slide", "1 day",
+              "--output", f"{out}/week"], spark)
+    events = read_table(spark, small_dir, "user_behavior").where("ts BETWEEN 946684800 AND 4102444799")
+    _same(spark, f"{out}/week/ranked", hot_items.top_items(events.dropDuplicates(["seq"]), 5, "7 days", "1 day"))
