@@ -11,6 +11,8 @@
     python -m eventlens.jobs check-times --table ad_clicks --input /data/tables --output /data/out/checked
     python -m eventlens.jobs stream --job ad-clicks --every "10 seconds" --input /data/tables --output /data/out/s
     python -m eventlens.jobs hot-items-live --every "10 seconds" --input /data/logs --output /data/out/live
+    python -m eventlens.jobs ad-clicks-live --every "10 seconds" --input /data/logs --output /data/out/clicks_live
+    python -m eventlens.jobs login-alerts-live --every "10 seconds" --input /data/logs --output /data/out/alerts_live
 
 ``--input`` is a folder of event tables (Parquet, named after the table) or,
 with ``--format text``, a folder of raw comma-separated log files laid out as
@@ -19,7 +21,7 @@ store of counts, which ``hot-items`` ranks with ``--format stored``.  Every job
 ``--output``: one folder per labelled output, plus ``quarantine`` for the bad
 lines of text input.  Defaults are the values the jobs were designed with.
 
-The two streaming commands run until they are stopped when given ``--every``; without it
+The streaming commands run until they are stopped when given ``--every``; without it
 they take what is there and end.  Their state and outputs live under ``--output``, so
 starting one again with the same folders goes on where it stopped.
 """
@@ -40,7 +42,7 @@ from eventlens.session import prepare
 from eventlens.sources.logs import bad_lines, parse_lines, read_log_files, with_arrival_seq
 from eventlens.sources.tables import SCHEMAS, read_table
 from eventlens.streaming import jobs as streams
-from eventlens.streaming.live import live_leaderboard
+from eventlens.streaming.live import live_ad_clicks, live_leaderboard, live_login_alerts
 
 KIND_OF_TABLE = {"user_behavior": "behavior", "ad_clicks": "click", "login_events": "login"}
 
@@ -81,8 +83,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
                        help="Spark save mode for the outputs")
 
     p = sub.add_parser("store-views", help="add the views of new events to a store of counts per item and five minutes")
-    common(p)
-    p.set_defaults(mode="append")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
 
     p = sub.add_parser("hot-items", help="top viewed items per sliding window")
     common(p, "stored")
@@ -138,6 +140,17 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--behavior", default="pv")
     p.add_argument("--lateness", default="1 day", help="how far behind the newest event a view may come")
 
+    p = sub.add_parser("ad-clicks-live", help="capped province counts and spam warnings of click log files")
+    follow(p)
+    p.add_argument("--max-clicks", type=int, default=100)
+    p.add_argument("--size", default="1 hour")
+    p.add_argument("--slide", default="5 seconds")
+
+    p = sub.add_parser("login-alerts-live", help="the alerts of all login detectors on login log files")
+    follow(p)
+    p.add_argument("--min-fails", type=int, default=2)
+    p.add_argument("--within", default="2 seconds")
+
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"eventlens-{args.job}").getOrCreate()
     prepare(spark)
@@ -145,8 +158,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
 
     bad = None
     if args.job == "store-views":
-        events, _, bad = _events(spark, args, "user_behavior")
-        add_views(events, f"{out}/views")
+        add_views(read_table(spark, args.input, "user_behavior"), f"{out}/views")
     elif args.job == "hot-items":
         if args.format == "stored":
             ranked = stored_top_items(stored_views(spark, f"{args.input.rstrip('/')}/views"), args.n, args.size, args.slide)
@@ -169,6 +181,12 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     elif args.job == "hot-items-live":
         live_leaderboard(spark, args.input, args.n, args.size, args.slide, args.behavior, args.lateness,
                          args.files_per_batch, root=out, final=False, every=args.every, show=True)
+    elif args.job == "ad-clicks-live":
+        live_ad_clicks(spark, args.input, args.max_clicks, args.size, args.slide, args.files_per_batch, root=out,
+                       final=False, every=args.every)
+    elif args.job == "login-alerts-live":
+        live_login_alerts(spark, args.input, args.within, args.min_fails, args.files_per_batch, root=out,
+                          final=False, every=args.every)
     elif args.job == "ad-clicks":
         clicks, order, bad = _events(spark, args, "ad_clicks")
         passed = capped_clicks(clicks, args.max_clicks, order=order)

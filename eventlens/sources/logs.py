@@ -144,3 +144,16 @@ def with_arrival_seq(rows: DataFrame) -> DataFrame:
     return (rows.join(files, "file")
             .withColumn("seq", F.shiftleft(F.col("_file_no"), 32) + F.col("line_no"))
             .drop("_file_no"))
+
+
+def with_stream_seq(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``seq``, the place of each row in a stream of files.
+
+    Batches come in order, the files of a batch in code-point order of their path, then the
+    lines.  There is room for 2^40 lines in a batch.
+    """
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("file").agg(F.max("line_no").alias("_lines"))
+             .select("file", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")))
+    return (rows.join(files, "file")
+            .withColumn("seq", F.lit(batch_id << 40).cast("long") + F.col("_before") + F.col("line_no")).drop("_before"))

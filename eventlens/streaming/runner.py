@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.session import scratch_path
 from eventlens.sources.arrivals import arrival_stream, is_complete, land, log_files
+from eventlens.sources.logs import bad_lines, number_lines, parse_lines, stream_log_files, with_stream_seq
 
 #: Settings of the session that detects: a state store that state with timers needs, and a
 #: last batch after the input is read, in which timers fire and windows close.
@@ -38,6 +39,17 @@ def columns(text: str) -> T.StructType:
     return T.StructType([T.StructField(name, TYPES[kind]) for name, kind in map(str.split, text.split(","))])
 
 
+QUARANTINE = columns("file string, line_no long, line string, reason string")
+
+
+class LogFiles(NamedTuple):
+    """Text log files of one kind to follow, found under ``{folder}/{kind}``."""
+
+    folder: str
+    kind: str
+    files_per_batch: int | None = None
+
+
 class Log(NamedTuple):
     """Where a log lies and what its rows hold."""
 
@@ -76,21 +88,25 @@ class StreamRun:
         else:
             query.awaitTermination()
 
-    def arrivals(self, source: DataFrame, rows: Callable[[DataFrame], DataFrame], schema: T.StructType,
-                 rejects: Callable[[DataFrame], DataFrame] | None = None) -> Log:
+    def arrivals(self, source: DataFrame | LogFiles, rows: Callable[[DataFrame], DataFrame], schema: T.StructType) -> Log:
         """Land what `rows` makes of each batch of the source in a log.
 
-        `schema` is that of the landed rows, with ``seq`` and ``time_ms``.  What `rejects`
-        makes of a batch is stored as the output ``quarantine``.
+        `schema` is that of the landed rows, with ``seq`` and ``time_ms``.  Of log files,
+        `rows` gets the parsed lines, and the bad ones are stored as the output ``quarantine``.
         """
         log = f"{self.root}/arrivals"
 
         def each(batch: DataFrame, batch_id: int) -> None:
+            if isinstance(source, LogFiles):
+                lines = number_lines(batch, source.folder)
+                self._write(bad_lines(lines), "quarantine", batch_id)
+                batch = with_stream_seq(parse_lines(lines, source.kind), batch_id)
             land(rows(batch).select(*schema.names), batch_id, log)
-            if rejects:
-                self._write(rejects(batch), "quarantine", batch_id)
 
-        self._start(source.writeStream.foreachBatch(each), "arrivals")
+        stream = source
+        if isinstance(source, LogFiles):
+            stream = stream_log_files(self.spark, f"{source.folder.rstrip('/')}/{source.kind}", source.files_per_batch)
+        self._start(stream.writeStream.foreachBatch(each), "arrivals")
         return Log(log, schema)
 
     def detect(self, log: Log, plan: Callable[[DataFrame], DataFrame], label: str,
