@@ -118,7 +118,9 @@ class StreamRun:
         the stored rows, once for each batch.
         """
         def each(batch: DataFrame, batch_id: int) -> None:
-            if self._write(finish(batch) if finish else batch, label, batch_id) and written:
+            if not self._write(finish(batch) if finish else batch, label, batch_id):
+                batch.write.format("noop").mode("overwrite").save()  # the rows are stored, but the state may not be
+            elif written:
                 written(self.spark.read.parquet(self._folder(label, batch_id)))
 
         steps = [{"end": self.final}]
