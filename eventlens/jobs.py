@@ -54,6 +54,7 @@ STREAMS = {
     "consecutive-fails": ("login_events", streams.consecutive_fails_stream_job),
     "fail-pattern": ("login_events", streams.fail_pattern_stream_job),
     "fail-bursts": ("login_events", streams.fail_bursts_stream_job),
+    "cart-reminders": ("user_behavior", streams.cart_reminders_stream_job),
 }
 
 
