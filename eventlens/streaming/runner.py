@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.session import scratch_path
-from eventlens.sources.arrivals import arrival_stream, is_complete, land, log_files
+from eventlens.sources.arrivals import SEEN, arrival_stream, is_complete, land, log_files
 from eventlens.sources.logs import bad_lines, number_lines, parse_lines, stream_log_files, with_stream_seq
 
 #: Settings of the session that detects: a state store that state with timers needs, and a
@@ -125,12 +125,24 @@ class StreamRun:
 
         steps = [{"end": self.final}]
         if self.step and not self.every:
-            steps = [{"upto": i} for i in range(self.step, len(log_files(log.path)), self.step)] + steps
+            steps = [{"upto": i} for i in self._cuts(log)] + steps
         for part in steps:
             found = plan(arrival_stream(self.session, log.path, log.schema, **part))
             self._start(found.writeStream.foreachBatch(each), label)
         return Log(f"{self.root}/output/{label}", found.schema)
 
+    def _cuts(self, log: Log) -> list[int]:
+        """After how many files of the log a batch ends.
+
+        Rows that a query stored lie in no order within a batch, so its files are read together:
+        otherwise the first ones would make those in the others late.
+        """
+        files = log_files(log.path)
+        if SEEN not in log.schema.names:
+            return list(range(self.step, len(files), self.step))
+        folders = [file.rpartition("/")[0] for file in files]
+        return [i for i in range(1, len(files)) if folders[i] != folders[i - 1]]
+
     def _folder(self, label: str, batch_id: int) -> str:
         return f"{self.root}/output/{label}/batch={batch_id:010d}"
 
