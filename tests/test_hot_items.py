@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventlens.operators import windows
 from eventlens.plans import hot_items as hi
 
 from conftest import assert_same_rows
@@ -26,3 +27,22 @@ def test_matches_sql(spark, small_dir, odd_dir, query, sql, floats, which):
     base = small_dir if which == "small" else odd_dir
     n = assert_same_rows(query(spark, base), sql, base, floats)
     assert n > 0
+
+
+def _tasks(df) -> int:
+    """Among how many tasks the windows of the rows are dealt out."""
+    return df.rdd.getNumPartitions()
+
+
+def test_more_views_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "EVENTS_PER_TASK", 10)
+    views = spark.range(1000).selectExpr("id % 7 AS item_id", "1 AS category_id", "'pv' AS behavior", "id * 60 AS ts")
+    assert _tasks(hi.view_counts(views)) == 100
+
+
+def test_category_leaders_are_ranked_where_their_views_are_counted(spark, monkeypatch, small_dir):
+    """The counts of all windows are not moved once more to be ranked."""
+    monkeypatch.setattr(windows, "EVENTS_PER_TASK", 100)
+    ranked = hi.hot_items_per_category(spark, small_dir)
+    assert _tasks(ranked) == _tasks(hi.item_view_counts(spark, small_dir)) > 8
+    assert_same_rows(ranked, hi.HOT_ITEMS_PER_CATEGORY_SQL, small_dir)
