@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.time import floor_to
-from eventlens.operators.windows import top_n
+from eventlens.operators.windows import sliding_counts, top_n
 
 
 def approx_distinct(c: str | Column, lg_k: int = 12) -> Column:
@@ -46,64 +47,64 @@ def _trim(counts: pd.Series, group_col: str, capacity: int) -> pd.Series:
     group's rows / (capacity + 1), however often a task trims.  Among equal counts the
     first `capacity` items stay, with a count of 0.
     """
-    groups = counts.groupby(level=group_col, dropna=False, sort=False)
-    place = groups.rank(method="first", ascending=False)
-    next_largest = counts[place == capacity + 1].droplevel(
-        [name for name in counts.index.names if name != group_col])
-    left = counts - counts.index.get_level_values(group_col).map(next_largest).fillna(0).astype("int64")
-    return left[place <= capacity]
-
-
-def _local_summary(group_col: str, item_cols: list[str], capacity: int,
-                   spread: tuple[int, int] | None, out_schema: pa.Schema):
-    """Per-task summariser for mapInArrow: at most `capacity` items per group.
-
-    With `spread=(slide_ms, windows)` the group column holds a pane start and
-    each pane count is added to the `windows` sliding windows containing it.
-    """
+    groups, n = counts.index.get_level_values(group_col).to_numpy(), counts.to_numpy()
+    order = np.lexsort((-n, groups))
+    starts = np.flatnonzero(np.r_[True, np.diff(groups[order]) != 0])
+    sizes = np.diff(np.r_[starts, len(order)])
+    place = np.arange(len(order)) - np.repeat(starts, sizes)
+    cut = np.where(sizes > capacity, n[order][np.minimum(starts + capacity, len(order) - 1)], 0)
+    left = pd.Series(n[order] - np.repeat(cut, sizes), index=counts.index[order])
+    return left[place < capacity]
+
+
+def _summed(parts: list[pa.Table], keys: list[str]) -> pa.Table:
+    total = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("_n", "sum")])
+    return total.select([*keys, "_n_sum"]).rename_columns([*keys, "_n"])
+
+
+def _trimmed(counts: pa.Table, group_col: str, capacity: int) -> pa.Table:
+    """`_trim` for a table of counts, whose rows stand for the items."""
+    names, codes = np.unique(counts[group_col].to_numpy(), return_inverse=True)
+    index = pd.MultiIndex(levels=[names, pd.RangeIndex(len(counts))], codes=[codes, np.arange(len(counts))],
+                          names=[group_col, "row"], verify_integrity=False)
+    left = _trim(pd.Series(counts["_n"].to_numpy(), index=index), group_col, capacity)
+    kept = counts.take(pa.array(left.index.get_level_values("row").to_numpy()))
+    return kept.set_column(kept.schema.get_field_index("_n"), "_n", pa.array(left.to_numpy()))
+
+
+def _heaviest(counts: pa.Table, group_col: str, item_cols: list[str], capacity: int) -> pa.Table:
+    """The `capacity` largest counts of each group as they are, equal ones by item."""
+    counts = counts.sort_by([(group_col, "ascending"), ("_n", "descending"), *((c, "ascending") for c in item_cols)])
+    groups = counts[group_col].to_numpy()
+    starts = np.flatnonzero(np.r_[True, np.diff(groups) != 0])
+    place = np.arange(len(groups)) - np.repeat(starts, np.diff(np.r_[starts, len(groups)]))
+    return counts.filter(pa.array(place < capacity))
+
+
+def _local_summary(group_col: str, item_cols: list[str], capacity: int, out_schema: pa.Schema):
+    """Per-task summariser for mapInArrow: at most `capacity` items per group."""
     keys = [group_col, *item_cols]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial: list[pd.Series] = []
+        partial: list[pa.Table] = []
         held, limit = 0, HELD_COUNTS
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            pdf = batch.to_pandas(types_mapper=_nullable)
-            counts = pdf.groupby(keys, dropna=False, sort=False).size()
-            partial.append(counts)
-            held += len(counts)
+            rows = pa.Table.from_batches([batch]).append_column("_n", pa.array(np.ones(batch.num_rows, dtype=np.int64)))
+            partial.append(_summed([rows], keys))
+            held += len(partial[-1])
             if held > limit:
-                merged = pd.concat(partial).groupby(level=keys, dropna=False, sort=False).sum()
-                merged = _trim(merged, group_col, capacity)
-                partial, held = [merged], len(merged)
+                partial = [_trimmed(_summed(partial, keys), group_col, capacity)]
+                held = len(partial[0])
                 limit = max(limit, 2 * held)
-        if not partial:
-            return
-        counts = pd.concat(partial).groupby(level=keys, dropna=False, sort=False).sum()
-        local = counts.rename("_n").reset_index()
-        if spread is not None:
-            slide_ms, windows = spread
-            local = pd.concat(
-                [local.assign(**{group_col: local[group_col] + slide_ms * k})
-                 for k in range(1, windows + 1)], ignore_index=True)
-            local = local.groupby(keys, dropna=False, sort=False)["_n"].sum().reset_index()
-        local = local.sort_values(["_n", *item_cols], ascending=[False] + [True] * len(item_cols),
-                                  na_position="last", kind="stable")
-        local = local.groupby(group_col, sort=False, dropna=False).head(capacity)
-        for start in range(0, len(local), 100_000):
-            chunk = local.iloc[start:start + 100_000]
-            yield pa.RecordBatch.from_pandas(chunk, schema=out_schema, preserve_index=False)
+        if partial:
+            found = _heaviest(_summed(partial, keys), group_col, item_cols, capacity)
+            yield from found.cast(out_schema).to_batches(max_chunksize=100_000)
 
     return run
 
 
-def _nullable(t: pa.DataType):
-    if pa.types.is_integer(t):
-        return pd.Int64Dtype()
-    return None
-
-
 def approx_top_k(df: DataFrame, item_cols: Sequence[str], n: int, capacity: int = 1000,
                  est_col: str = "est_count", group_col: str = "window_end",
                  group: Column | None = None, time_ms: Column | None = None,
@@ -115,12 +116,8 @@ def approx_top_k(df: DataFrame, item_cols: Sequence[str], n: int, capacity: int
     the window end in milliseconds.
     """
     item_cols = list(item_cols)
-    if time_ms is not None:
-        spread = (slide_ms, size_ms // slide_ms)
-        rows = df.select(floor_to(time_ms, slide_ms).alias(group_col), *item_cols)
-    else:
-        spread = None
-        rows = df.select(group.alias(group_col), *item_cols)
+    group = group if time_ms is None else floor_to(time_ms, slide_ms)
+    rows = df.select(group.alias(group_col), *item_cols)
     rows = rows.select(F.col(group_col).cast("long").alias(group_col), *item_cols)
     rows = rows.where(F.col(group_col).isNotNull())
     out_schema = pa.schema([pa.field(group_col, pa.int64())]
@@ -131,8 +128,13 @@ def approx_top_k(df: DataFrame, item_cols: Sequence[str], n: int, capacity: int
         + [T.StructField(c, T.LongType()) for c in item_cols]
         + [T.StructField("_n", T.LongType())])
     summaries = rows.mapInArrow(
-        _local_summary(group_col, item_cols, capacity, spread, out_schema), spark_schema)
-    estimates = summaries.groupBy(group_col, *item_cols).agg(F.sum("_n").alias(est_col))
+        _local_summary(group_col, item_cols, capacity, out_schema), spark_schema)
+    if time_ms is None:
+        estimates = summaries.groupBy(group_col, *item_cols).agg(F.sum("_n").alias(est_col))
+    else:  # a summary for each slide, whose errors add up to no more than a window's
+        panes = summaries.withColumnRenamed(group_col, "pane_ms")
+        estimates = sliding_counts(panes, item_cols, "pane_ms", size_ms, slide_ms, "panes", est_col, F.col("_n"),
+                                   rows=df.count()).withColumnRenamed("window_end", group_col)
     order = [F.col(est_col).desc()] + [F.col(c).asc_nulls_last() for c in item_cols]
     ranked = top_n(estimates, [group_col], order, n)
     return ranked.select(group_col, F.col("rank").cast("int").alias("rank"), *item_cols, est_col)

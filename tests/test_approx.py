@@ -1,6 +1,7 @@
 """Approximate queries stay within their stated error against exact answers."""
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from eventlens.operators import sketches
@@ -117,3 +118,19 @@ def test_trimmed_equal_counts_leave_enough_items():
     index = pd.MultiIndex.from_product([[1], range(500)], names=["g", "item"])
     left = sketches._trim(pd.Series(3, index=index), "g", 100)
     assert len(left) == 100
+
+
+def test_missing_items_among_many_are_counted(spark):
+    """More than 127 pairs in a task, some without the second part."""
+    df = spark.range(3000, numPartitions=1).selectExpr("id % 200 AS a", "if(id % 3 = 0, NULL, id % 150) AS b", "0L AS g")
+    got = sketches.approx_top_k(df, ["a", "b"], 5000, capacity=5000, est_col="n", group_col="g", group=df.g)
+    want = df.groupBy("a", "b").count().collect()
+    assert {(r.a, r.b, r.n) for r in got.collect()} == {tuple(r) for r in want}
+
+
+def test_summaries_hold_slides_not_windows():
+    """A task gives each count once, not once for every window that contains it."""
+    schema = pa.schema([("g", pa.int64()), ("item", pa.int64()), ("_n", pa.int64())])
+    rows = pa.RecordBatch.from_pydict({"g": [0, 0, 300_000], "item": [1, 1, 1]}, schema=pa.schema(list(schema)[:2]))
+    out = list(sketches._local_summary("g", ["item"], 10, schema)(iter([rows])))
+    assert [r for batch in out for r in batch.to_pylist()] == [{"g": 0, "item": 1, "_n": 2}, {"g": 300_000, "item": 1, "_n": 1}]
