@@ -4,6 +4,7 @@ import pytest
 
 from eventlens.operators import windows
 from eventlens.plans import hot_items as hi
+from eventlens.sources.tables import read_table
 
 from conftest import assert_same_rows
 
@@ -44,5 +45,6 @@ def test_category_leaders_are_ranked_where_their_views_are_counted(spark, monkey
     """The counts of all windows are not moved once more to be ranked."""
     monkeypatch.setattr(windows, "EVENTS_PER_TASK", 100)
     ranked = hi.hot_items_per_category(spark, small_dir)
-    assert _tasks(ranked) == _tasks(hi.item_view_counts(spark, small_dir)) > 8
+    counts = hi.view_counts(read_table(spark, small_dir, "user_behavior"), ("category_id", "item_id"))
+    assert _tasks(ranked) == _tasks(counts) > 8
     assert_same_rows(ranked, hi.HOT_ITEMS_PER_CATEGORY_SQL, small_dir)
