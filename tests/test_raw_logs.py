@@ -96,3 +96,15 @@ def test_file_reader_round_trip(spark, odd_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got_rows == expected
+
+
+def test_lines_stay_where_they_are_read(spark, tmp_path):
+    """A file's lines don't gather in one task to be numbered."""
+    (tmp_path / "a.csv").write_text("1\n2\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_log_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
