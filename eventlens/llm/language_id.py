@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.sampling import sample_per_class, unit_hash
+from eventlens.llm.sampling import unit_hash
 from eventlens.llm.textscan import Block, blocks, letter_table, mix
 
 UNKNOWN = "und"
@@ -62,14 +62,12 @@ def ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), np.searchsorted(at, block.starts)
 
 
-def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
-                  rows_per_language: int = 2000, ngrams_per_language: int = 8000,
-                  slots: int = 1 << 18, probes: int = 3) -> LanguageFilters:
+def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang",
+                  ngrams_per_language: int = 8000, slots: int = 1 << 18, probes: int = 3) -> LanguageFilters:
     """Learn the filters from labelled texts.
 
-    The fit reads about `rows_per_language` texts of each language, chosen by
-    a hash of `key`.  Only the chosen n-grams reach the driver:
-    `ngrams_per_language` for each language, however many there are.
+    The n-grams of all texts with a language are counted.  Only the chosen ones reach
+    the driver: `ngrams_per_language` for each language, however many there are.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,8 +79,7 @@ def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang",
                     gram, n = np.unique(grams[own == name], return_counts=True)
                     yield pd.DataFrame({"language": name, "gram": gram.view(np.int64), "n": n})
 
-    sample = sample_per_class(texts, language, key, rows_per_language)
-    counts = (sample.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
+    counts = (texts.where(F.col(language).isNotNull()).select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
               .mapInPandas(count, "language string, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
@@ -102,16 +99,15 @@ def fit_languages(texts: DataFrame, text: str = "text", language: str = "lang",
     return LanguageFilters(languages, rows, probes, false_rate)
 
 
-def usual_scores(texts: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
-                 rows_per_language: int = 2000) -> DataFrame:
+def usual_scores(texts: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``(language, usual)``: the score that 19 of 20 labelled texts of a language reach.
 
-    Filters learned from one half of the texts judge a sample of the other half.
+    Filters learned from one half of the texts judge all of the other half.
     Languages without a text found there have no row.
     """
     learned = unit_hash(F.lit("learned"), F.col(text)) < 0.5
-    filters = fit_languages(texts.where(learned), text, language, key, rows_per_language)
-    others = sample_per_class(texts.where(~learned), language, key, rows_per_language)
+    filters = fit_languages(texts.where(learned), text, language)
+    others = texts.where(~learned & F.col(language).isNotNull())
     return (others.select(F.col(language).cast("string").alias("language"), identify(F.col(text), filters).alias("found"))
             .where(F.col("found.language") == F.col("language"))
             .groupBy("language").agg(F.percentile_approx("found.score", 0.05).alias("usual")))

@@ -57,3 +57,10 @@ def test_languages_with_many_characters_and_rare_ones_are_kept(spark):
     assert usual["many"] < 0.5 < usual["few"]
     assert corpus_pipeline.language(spark, docs, "").count() == len(texts)
     assert len(language_id.fit_languages(docs).languages) == 302
+
+
+def test_languages_are_learned_from_every_text(spark):
+    # Each of the made-up texts is one sign that no other has.
+    docs = spark.createDataFrame([(i, chr(0xAC00 + i), "xx") for i in range(6000)], "doc_id long, text string, lang string")
+    found = docs.select(language_id.identify(docs.text, language_id.fit_languages(docs)).alias("found"))
+    assert found.where("found.score > 0.5").count() == 6000
