@@ -35,7 +35,7 @@ def approx_distinct(c: str | Column, lg_k: int = 12) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k)).cast("long")
 
 
-#: A task trims its summaries when it holds more counts than this.
+#: A task trims its summaries when it holds more counts than this, and gives them out if it still holds over half.
 HELD_COUNTS = 500_000
 
 
@@ -85,22 +85,27 @@ def _local_summary(group_col: str, item_cols: list[str], capacity: int, out_sche
     """Per-task summariser for mapInArrow: at most `capacity` items per group."""
     keys = [group_col, *item_cols]
 
+    def given(partial: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        found = _heaviest(_summed(partial, keys), group_col, item_cols, capacity)
+        yield from found.cast(out_schema).to_batches(max_chunksize=100_000)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial: list[pa.Table] = []
-        held, limit = 0, HELD_COUNTS
+        held = 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             rows = pa.Table.from_batches([batch]).append_column("_n", pa.array(np.ones(batch.num_rows, dtype=np.int64)))
             partial.append(_summed([rows], keys))
             held += len(partial[-1])
-            if held > limit:
+            if held > HELD_COUNTS:
                 partial = [_trimmed(_summed(partial, keys), group_col, capacity)]
                 held = len(partial[0])
-                limit = max(limit, 2 * held)
+                if held > HELD_COUNTS // 2:  # many groups: the rows to come get summaries of their own
+                    yield from given(partial)
+                    partial, held = [], 0
         if partial:
-            found = _heaviest(_summed(partial, keys), group_col, item_cols, capacity)
-            yield from found.cast(out_schema).to_batches(max_chunksize=100_000)
+            yield from given(partial)
 
     return run
 

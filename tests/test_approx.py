@@ -134,3 +134,17 @@ def test_summaries_hold_slides_not_windows():
     rows = pa.RecordBatch.from_pydict({"g": [0, 0, 300_000], "item": [1, 1, 1]}, schema=pa.schema(list(schema)[:2]))
     out = list(sketches._local_summary("g", ["item"], 10, schema)(iter([rows])))
     assert [r for batch in out for r in batch.to_pylist()] == [{"g": 0, "item": 1, "_n": 2}, {"g": 300_000, "item": 1, "_n": 1}]
+
+
+def test_summaries_of_many_groups_are_given_out_in_parts(monkeypatch):
+    """What a task holds doesn't grow with the number of groups."""
+    monkeypatch.setattr(sketches, "HELD_COUNTS", 1000)
+    held = []
+    summed = sketches._summed
+    monkeypatch.setattr(sketches, "_summed", lambda parts, keys: held.append(sum(map(len, parts))) or summed(parts, keys))
+    schema = pa.schema([("g", pa.int64()), ("item", pa.int64()), ("_n", pa.int64())])
+    batches = [pa.RecordBatch.from_pydict({"g": [100 * i + j for j in range(100)] * 2, "item": [1] * 200}, schema=pa.schema(list(schema)[:2]))
+               for i in range(200)]
+    out = [r for b in sketches._local_summary("g", ["item"], 10, schema)(iter(batches)) for r in b.to_pylist()]
+    assert sorted(r["g"] for r in out) == list(range(20_000)) and {r["_n"] for r in out} == {2}
+    assert max(held) <= 1200
