@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from eventlens.operators import dealing, windows
+from eventlens.plans import hot_items
 
 
 def combined_where_read(df) -> list[str]:
@@ -31,3 +32,8 @@ def test_views_are_not_combined_where_they_are_read(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/user_behavior.parquet")
     counts = windows.sliding_counts(events, ["item_id"], F.col("ts") * 1000, 3_600_000, 300_000)
     assert combined_where_read(counts) == []
+
+
+def test_the_leaderboard_does_not_combine_views_where_they_are_read(spark, small_dir):
+    first = combined_where_read(hot_items.hot_items_top5(spark, small_dir))
+    assert first == []
