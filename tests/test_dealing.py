@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from eventlens.operators import dealing, windows
-from eventlens.plans import hot_items
+from eventlens.plans import customers, hot_items
 
 
 def combined_where_read(df) -> list[str]:
@@ -37,3 +37,7 @@ def test_views_are_not_combined_where_they_are_read(spark, small_dir):
 def test_the_leaderboard_does_not_combine_views_where_they_are_read(spark, small_dir):
     first = combined_where_read(hot_items.hot_items_top5(spark, small_dir))
     assert first == []
+
+
+def test_sessions_are_not_combined_where_they_are_read(spark, small_dir):
+    assert combined_where_read(customers.user_sessions(spark, small_dir)) == []
