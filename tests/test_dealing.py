@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from eventlens.operators import dealing, windows
-from eventlens.plans import customers, hot_items
+from eventlens.plans import customers, hot_items, logins
 
 
 def combined_where_read(df) -> list[str]:
@@ -41,3 +41,9 @@ def test_the_leaderboard_does_not_combine_views_where_they_are_read(spark, small
 
 def test_sessions_are_not_combined_where_they_are_read(spark, small_dir):
     assert combined_where_read(customers.user_sessions(spark, small_dir)) == []
+
+
+def test_takeovers_are_not_combined_where_they_are_read(spark, small_dir):
+    assert combined_where_read(logins.fail_then_success_takeover(spark, small_dir)) == []
+    aftermath = customers.takeover_aftermath(spark, small_dir)
+    assert combined_where_read(aftermath) == []
