@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import day_from_seconds, duration_ms, floor_to, plausible_seconds, seconds_to_ms
+from eventlens.operators.dealing import deal
 from eventlens.operators.windows import sliding_counts
 from eventlens.plans.hot_items import page_views, rank_per_window
 from eventlens.sources.landing import path_exists
@@ -29,7 +30,7 @@ def add_views(batch: DataFrame, store: str) -> None:
     Of the stored table, only the days and the ranges of offsets that the batch touches
     are read.  The batch is read twice: for these, and to be counted.
     """
-    spark = batch.sparkSession
+    spark, rows = batch.sparkSession, batch.count()
     views = (page_views(batch).where(plausible_seconds("ts") & F.col("seq").isNotNull())
              .select("item_id", "seq", floor_to("ts", SPAN_S).alias("span_start"), day_from_seconds("ts").alias("day")))
     if path_exists(spark, store):
@@ -43,7 +44,7 @@ def add_views(batch: DataFrame, store: str) -> None:
                         & F.col("first_seq").between(low - OFFSETS_PER_ROW, high))
                  .select(F.explode("seqs").alias("seq")))
         views = views.join(known, "seq", "left_anti")
-    (views.dropDuplicates(["seq"])
+    (deal(views, rows, "seq").dropDuplicates(["seq"])
      .groupBy("day", "item_id", "span_start", floor_to("seq", OFFSETS_PER_ROW).alias("first_seq"))
      .agg(F.count(F.lit(1)).alias("views"), F.collect_list("seq").alias("seqs"))
      .write.mode("append").partitionBy("day").parquet(store))
@@ -54,7 +55,8 @@ def stored_views(spark: SparkSession, store: str) -> DataFrame:
 
     A filter on ``day`` limits what is read to these days.
     """
-    return (spark.read.schema(STORED).parquet(store)
+    return (spark.read.schema(STORED).parquet(store).select("item_id", "span_start", "day", "views")
+            .repartition("item_id", "span_start", "day")  # few rows are equal in these where they are read
             .groupBy("item_id", "span_start", "day").agg(F.sum("views").alias("views"))
             .select("item_id", "span_start", "day", "views"))
 

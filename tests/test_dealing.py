@@ -5,7 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from eventlens.operators import dealing, windows
-from eventlens.plans import customers, hot_items, logins
+from eventlens.plans import customers, hot_items, logins, view_store
+from eventlens.sources.landing import path_exists
 
 
 def combined_where_read(df) -> list[str]:
@@ -47,3 +48,10 @@ def test_takeovers_are_not_combined_where_they_are_read(spark, small_dir):
     assert combined_where_read(logins.fail_then_success_takeover(spark, small_dir)) == []
     aftermath = customers.takeover_aftermath(spark, small_dir)
     assert combined_where_read(aftermath) == []
+
+
+def test_stored_views_are_not_combined_where_they_are_read(spark, tmp_path):
+    views = spark.range(100).selectExpr("id AS item_id", "'pv' AS behavior", "1791158400L + id AS ts", "id AS seq")
+    view_store.add_views(views, f"{tmp_path}/views")
+    assert path_exists(spark, f"{tmp_path}/views")
+    assert combined_where_read(view_store.stored_views(spark, f"{tmp_path}/views")) == []
